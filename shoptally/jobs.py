@@ -13,7 +13,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.plans import reports
+from shoptally.plans import catalog, reports
 from shoptally.sources.tables import load_tables
 
 YEAR_END = datetime(2025, 12, 31, 18, 29, 59, tzinfo=timezone.utc)
@@ -70,3 +70,47 @@ def branch_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_branch_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_branch_revenue(load_tables(spark, root))
+
+
+def products_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.products_by_category(load_tables(spark, root))
+
+
+def products_carried(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.products_carried(load_tables(spark, root))
+
+
+def variants_with_stock(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.variants_with_stock(load_tables(spark, root))
+
+
+def variants_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.variants_by_branch(load_tables(spark, root))
+
+
+def product_stock_all_branches(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.product_stock_all_branches(load_tables(spark, root))
+
+
+def product_stock_for_branch(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.product_stock_for_branch(load_tables(spark, root))
+
+
+def product_stock_list(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.product_stock_list(load_tables(spark, root))
+
+
+def branch_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.branch_catalog(load_tables(spark, root))
+
+
+def inventory_list(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.inventory_list(load_tables(spark, root))
+
+
+def low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.low_stock_alerts(load_tables(spark, root))
+
+
+def stock_valuation(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.stock_valuation(load_tables(spark, root))
