@@ -13,7 +13,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.plans import catalog, reports
+from shoptally.plans import analytics, catalog, directory, history, reports
+from shoptally.session import new_run_dir
 from shoptally.sources.tables import load_tables
 
 YEAR_END = datetime(2025, 12, 31, 18, 29, 59, tzinfo=timezone.utc)
@@ -114,3 +115,83 @@ def low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_valuation(spark: SparkSession, root: str) -> DataFrame:
     return catalog.stock_valuation(load_tables(spark, root))
+
+
+def returnable_items(spark: SparkSession, root: str) -> DataFrame:
+    return history.returnable_items(load_tables(spark, root))
+
+
+def branch_directory(spark: SparkSession, root: str) -> DataFrame:
+    return directory.branch_directory(load_tables(spark, root))
+
+
+def staff_directory(spark: SparkSession, root: str) -> DataFrame:
+    return directory.staff_directory(load_tables(spark, root))
+
+
+def category_list(spark: SparkSession, root: str) -> DataFrame:
+    return directory.category_list(load_tables(spark, root))
+
+
+def discount_list(spark: SparkSession, root: str) -> DataFrame:
+    return directory.discount_list(load_tables(spark, root))
+
+
+def visible_receipts_by_staff(spark: SparkSession, root: str) -> DataFrame:
+    return directory.visible_receipts_by_staff(load_tables(spark, root))
+
+
+def return_rate_by_variant(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.return_rate_by_variant(load_tables(spark, root))
+
+
+def cashier_performance(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cashier_performance(load_tables(spark, root))
+
+
+def discount_usage(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.discount_usage(load_tables(spark, root))
+
+
+def receipt_number_audit(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.receipt_number_audit(load_tables(spark, root))
+
+
+def refund_overcount_audit(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.refund_overcount_audit(load_tables(spark, root))
+
+
+def cash_drawer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cash_drawer_reconciliation(load_tables(spark, root))
+
+
+def basket_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.basket_total_quantiles(load_tables(spark, root))
+
+
+def distinct_variants_by_branch_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.distinct_variants_by_branch_month(load_tables(spark, root))
+
+
+def heavy_hitter_variants(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.heavy_hitter_variants(load_tables(spark, root))
+
+
+def sales_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.sales_history(load_tables(spark, root), limit=500)
+
+
+def return_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.return_history(load_tables(spark, root), limit=1000)
+
+
+def search_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt search for the text ' 0012 ' (trimmed before matching)."""
+    return history.search_receipts(load_tables(spark, root), " 0012 ")
+
+
+def export_receipt_details(spark: SparkSession, root: str) -> DataFrame:
+    """Write every receipt as a JSON document and return the documents."""
+    docs = history.receipt_documents(load_tables(spark, root))
+    history.export_json(docs, new_run_dir(spark, "receipt_documents"))
+    return docs

@@ -1,0 +1,4 @@
+-- Distinct lines and exact distinct variants per branch and local month.
+SELECT r.branch_id, CAST(date_trunc('month', CAST(timezone('Asia/Colombo', r.sale_date) AS DATE)) AS DATE) AS month,
+       CAST(count(DISTINCT l.id) AS BIGINT) AS exact_lines, CAST(count(DISTINCT l.variant_id) AS BIGINT) AS approx_variants
+FROM receipt_lines l JOIN receipts r ON r.id = l.sale_id WHERE r.sale_date IS NOT NULL GROUP BY 1, 2
