@@ -13,7 +13,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.plans import analytics, catalog, directory, history, reports
+from shoptally.plans import analytics, catalog, directory, history, lookups, reports
+from shoptally.sources import requests
 from shoptally.session import new_run_dir
 from shoptally.sources.tables import load_tables
 
@@ -195,3 +196,18 @@ def export_receipt_details(spark: SparkSession, root: str) -> DataFrame:
     docs = history.receipt_documents(load_tables(spark, root))
     history.export_json(docs, new_run_dir(spark, "receipt_documents"))
     return docs
+
+
+def ingest_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Type the whole request log, writing typed requests per kind and rejects."""
+    t = load_tables(spark, root)
+    requests.write_ingested(t, new_run_dir(spark, "ingest_requests"))
+    return requests.ingest_requests(t)
+
+
+def resolve_barcodes(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.resolve_barcodes(load_tables(spark, root))
+
+
+def search_products(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.search_products(load_tables(spark, root))
