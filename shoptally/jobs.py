@@ -13,7 +13,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.plans import analytics, catalog, directory, history, lookups, reports
+from shoptally.plans import analytics, catalog, checkout, directory, history, lookups, reports, stock
 from shoptally.sources import requests
 from shoptally.session import new_run_dir
 from shoptally.sources.tables import load_tables
@@ -211,3 +211,42 @@ def resolve_barcodes(spark: SparkSession, root: str) -> DataFrame:
 
 def search_products(spark: SparkSession, root: str) -> DataFrame:
     return lookups.search_products(load_tables(spark, root))
+
+
+def _write_all(frames: dict[str, DataFrame], run: str) -> None:
+    for name, df in frames.items():
+        df.write.mode("overwrite").parquet(f"{run}/{name}")
+
+
+def stock_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Apply stock receipts, counts and transfers; write movements, transfers,
+    the closing inventory and rejects; return one row per request."""
+    run = new_run_dir(spark, "stock_requests")
+    out = stock.apply_stock_requests(load_tables(spark, root), f"{run}/_fold")
+    results = out.pop("results")
+    results.write.parquet(f"{run}/results")
+    written = spark.read.parquet(f"{run}/results")
+    written.filter("status = 'rejected'").write.parquet(f"{run}/rejects")
+    _write_all(out, run)
+    return written
+
+
+def threshold_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Apply threshold changes, write the new inventory snapshot, return one row per request."""
+    run = new_run_dir(spark, "threshold_requests")
+    results, inventory = stock.threshold_requests(load_tables(spark, root))
+    inventory.write.parquet(f"{run}/inventory")
+    return results
+
+
+def checkout_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Admit checkout requests in order; write new receipts, lines, movements,
+    the inventory snapshot and rejects; return one row per request."""
+    run = new_run_dir(spark, "checkout_requests")
+    out = checkout.checkout(load_tables(spark, root), f"{run}/_staged")
+    results = out.pop("results")
+    results.write.parquet(f"{run}/results")
+    written = spark.read.parquet(f"{run}/results")
+    written.filter("status = 'rejected'").write.parquet(f"{run}/rejects")
+    _write_all(out, run)
+    return written

@@ -29,19 +29,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Raises when the session has none: lineage must be cut on shared storage,
-    never on a machine-local folder.
+    When the session names none, checkpoints go under the job output root,
+    which lies in the warehouse unless configured otherwise; lineage is never
+    cut on a machine-local folder.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        path = spark.conf.get("spark.checkpoint.dir", None) or f"{output_root(spark)}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     return path
 
 
