@@ -13,7 +13,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.plans import analytics, catalog, checkout, directory, history, lookups, reports, stock
+from shoptally.plans import (analytics, catalog, checkout, directory, held, history, lookups, reports, returns,
+                             stock)
 from shoptally.sources import requests
 from shoptally.session import new_run_dir
 from shoptally.sources.tables import load_tables
@@ -250,3 +251,28 @@ def checkout_requests(spark: SparkSession, root: str) -> DataFrame:
     written.filter("status = 'rejected'").write.parquet(f"{run}/rejects")
     _write_all(out, run)
     return written
+
+
+def return_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Admit return requests in order; write refunds, refund lines, movements,
+    the restocked inventory and rejects; return one row per request."""
+    run = new_run_dir(spark, "return_requests")
+    out = returns.process_returns(load_tables(spark, root), f"{run}/_staged")
+    results = out.pop("results")
+    results.write.parquet(f"{run}/results")
+    written = spark.read.parquet(f"{run}/results")
+    written.filter("status = 'rejected'").write.parquet(f"{run}/rejects")
+    _write_all(out, run)
+    return written
+
+
+def held_cart_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Park, resume and discard carts (cashiers only); write the parked-cart table."""
+    run = new_run_dir(spark, "held_cart_requests")
+    results, parked = held.held_cart_requests(load_tables(spark, root), cashiers_only=True)
+    parked.drop("item_count").write.parquet(f"{run}/held_sales")
+    return results
+
+
+def held_carts_list(spark: SparkSession, root: str) -> DataFrame:
+    return held.held_carts_list(load_tables(spark, root))
