@@ -13,8 +13,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.plans import (analytics, catalog, checkout, directory, held, history, lookups, reports, returns,
-                             stock)
+from shoptally.plans import (analytics, catalog, checkout, directory, held, history, lookups, masterdata, reports,
+                             returns, stock)
 from shoptally.sources import requests
 from shoptally.session import new_run_dir
 from shoptally.sources.tables import load_tables
@@ -276,3 +276,81 @@ def held_cart_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def held_carts_list(spark: SparkSession, root: str) -> DataFrame:
     return held.held_carts_list(load_tables(spark, root))
+
+
+def _persist(spark: SparkSession, job: str, results: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Write the per-request results, the rejects and the named tables to a new
+    run folder, and return the results as written."""
+    run = new_run_dir(spark, job)
+    results.write.parquet(f"{run}/results")
+    written = spark.read.parquet(f"{run}/results")
+    if "status" in written.columns:
+        written.filter("status = 'rejected'").write.parquet(f"{run}/rejects")
+    _write_all(tables, run)
+    return written
+
+
+def product_changes(spark: SparkSession, root: str) -> DataFrame:
+    results, products = masterdata.product_changes(load_tables(spark, root))
+    return _persist(spark, "product_changes", results, products=products)
+
+
+def product_deactivations(spark: SparkSession, root: str) -> DataFrame:
+    results, products, variants = masterdata.product_deactivations(load_tables(spark, root))
+    return _persist(spark, "product_deactivations", results, products=products, product_variants=variants)
+
+
+def variant_additions(spark: SparkSession, root: str) -> DataFrame:
+    out = masterdata.variant_additions(load_tables(spark, root))
+    return _persist(spark, "variant_additions", out.pop("results"), **out)
+
+
+def variant_updates(spark: SparkSession, root: str) -> DataFrame:
+    results, variants = masterdata.variant_updates(load_tables(spark, root))
+    return _persist(spark, "variant_updates", results, product_variants=variants)
+
+
+def product_onboarding(spark: SparkSession, root: str) -> DataFrame:
+    out = masterdata.product_onboarding(load_tables(spark, root))
+    return _persist(spark, "product_onboarding", out.pop("results"), **out)
+
+
+def row_deactivations(spark: SparkSession, root: str) -> DataFrame:
+    results, variants = masterdata.row_deactivations(load_tables(spark, root))
+    return _persist(spark, "row_deactivations", results, product_variants=variants)
+
+
+def category_changes(spark: SparkSession, root: str) -> DataFrame:
+    results, categories = masterdata.category_changes(load_tables(spark, root))
+    return _persist(spark, "category_changes", results, categories=categories)
+
+
+def category_deactivations(spark: SparkSession, root: str) -> DataFrame:
+    """Deactivate categories 1 and 3 and their direct children; write the snapshot."""
+    categories = masterdata.deactivate_categories(load_tables(spark, root), [1, 3])
+    run = new_run_dir(spark, "category_deactivations")
+    categories.write.parquet(f"{run}/categories")
+    return spark.read.parquet(f"{run}/categories").select("id", "is_active")
+
+
+def discount_changes(spark: SparkSession, root: str) -> DataFrame:
+    results, discounts = masterdata.discount_changes(load_tables(spark, root))
+    return _persist(spark, "discount_changes", results, discounts=discounts)
+
+
+def branch_changes(spark: SparkSession, root: str) -> DataFrame:
+    results, branches = masterdata.branch_changes(load_tables(spark, root))
+    return _persist(spark, "branch_changes", results, branches=branches)
+
+
+def branch_purge(spark: SparkSession, root: str) -> DataFrame:
+    """Purge inactive, unreferenced branches with their stock rows and parked carts."""
+    t = load_tables(spark, root)
+    _, parked = held.held_cart_requests(t, cashiers_only=True)
+    out = masterdata.branch_purge(t, parked.drop("item_count"))
+    return _persist(spark, "branch_purge", out.pop("results"), **out)
+
+
+def staff_changes(spark: SparkSession, root: str) -> DataFrame:
+    results, staff = masterdata.staff_changes(load_tables(spark, root))
+    return _persist(spark, "staff_changes", results, staff=staff)
