@@ -13,8 +13,9 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.plans import (analytics, catalog, checkout, directory, held, history, lookups, masterdata, reports,
-                             returns, stock)
+from shoptally.plans import (analytics, catalog, checkout, directory, held, history, lookups, masterdata, quality,
+                             reports, returns, stock)
+from shoptally.session import output_root
 from shoptally.sources import requests
 from shoptally.session import new_run_dir
 from shoptally.sources.tables import load_tables
@@ -354,3 +355,42 @@ def branch_purge(spark: SparkSession, root: str) -> DataFrame:
 def staff_changes(spark: SparkSession, root: str) -> DataFrame:
     results, staff = masterdata.staff_changes(load_tables(spark, root))
     return _persist(spark, "staff_changes", results, staff=staff)
+
+
+def dedupe_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Keep one inventory row per (variant, branch); write the repaired snapshot."""
+    run = new_run_dir(spark, "dedupe_inventory")
+    quality.dedupe_inventory(load_tables(spark, root)).write.parquet(f"{run}/inventory")
+    return spark.read.parquet(f"{run}/inventory")
+
+
+def backfill_nulls(spark: SparkSession, root: str) -> DataFrame:
+    out = quality.backfill_nulls(load_tables(spark, root))
+    return _persist(spark, "backfill_nulls", out.pop("changes"), **out)
+
+
+def insert_missing_discounts(spark: SparkSession, root: str) -> DataFrame:
+    results, discounts = quality.insert_missing_discounts(load_tables(spark, root))
+    return _persist(spark, "insert_missing_discounts", results, discounts=discounts)
+
+
+def merge_duplicate_categories(spark: SparkSession, root: str) -> DataFrame:
+    out = quality.merge_duplicate_categories(load_tables(spark, root))
+    return _persist(spark, "merge_duplicate_categories", out.pop("results"), **out)
+
+
+def key_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.key_violations(load_tables(spark, root))
+
+
+def reference_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.reference_violations(load_tables(spark, root))
+
+
+def check_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_violations(load_tables(spark, root))
+
+
+def publish_facts_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Publish receipts and lines partitioned by local sale day under the output root."""
+    return quality.publish_facts_by_day(load_tables(spark, root), f"{output_root(spark)}/published_facts")
