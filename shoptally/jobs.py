@@ -14,8 +14,9 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.plans import (analytics, catalog, checkout, directory, held, history, lookups, masterdata, quality,
-                             reports, returns, stock)
+                             replay, reports, returns, stock)
 from shoptally.session import output_root
+from shoptally.streaming import checkout_stream, daily_revenue, stock_ledger
 from shoptally.sources import requests
 from shoptally.session import new_run_dir
 from shoptally.sources.tables import load_tables
@@ -394,3 +395,45 @@ def check_violations(spark: SparkSession, root: str) -> DataFrame:
 def publish_facts_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Publish receipts and lines partitioned by local sale day under the output root."""
     return quality.publish_facts_by_day(load_tables(spark, root), f"{output_root(spark)}/published_facts")
+
+
+def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily totals per branch from receipts and refunds read as streams (48 hours lateness)."""
+    run = new_run_dir(spark, "stream_daily_revenue")
+    return daily_revenue.run_daily_revenue(spark, f"{root}/receipts.parquet*", f"{root}/refunds.parquet*",
+                                           f"{run}/out", f"{run}/checkpoint")
+
+
+def stream_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Stock and average cost per (variant, branch) from the request log read as a stream."""
+    run = new_run_dir(spark, "stream_stock_ledger")
+    t = load_tables(spark, root)
+    log = (requests.request_stream(spark, f"{root}/pos_requests.parquet*", stock.STOCK_KINDS))
+    events = stock.stock_events(t, log)
+    opening = stock.opening_stock(t, with_threshold=True)
+    return stock_ledger.run_stock_ledger(spark, events, opening, f"{run}/out", f"{run}/checkpoint")
+
+
+def stream_checkout_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout run on the request log read as a stream, batch by batch."""
+    run = new_run_dir(spark, "stream_checkout_requests")
+    return checkout_stream.run_checkout_stream(spark, load_tables(spark, root), f"{root}/pos_requests.parquet*",
+                                               f"{run}/out", f"{run}/checkpoint")
+
+
+def movement_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each branch's 50 newest stock movements, from stock requests, sales and returns."""
+    run = new_run_dir(spark, "movement_history")
+    t = load_tables(spark, root)
+    moves = stock.apply_stock_requests(t, f"{run}/_staged")["movements"]
+    return replay.movement_history(t, moves, limit=50)
+
+
+def stock_ledger_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replay all stock events from the opening inventory; write the closing state;
+    return quantity and average cost after each event."""
+    run = new_run_dir(spark, "stock_ledger_replay")
+    out = replay.replay_history(load_tables(spark, root))
+    out["closing"].write.parquet(f"{run}/closing")
+    out["events"].write.parquet(f"{run}/events")
+    return spark.read.parquet(f"{run}/events")

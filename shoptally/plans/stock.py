@@ -80,11 +80,14 @@ def stock_events(t: Tables, log: DataFrame | None = None) -> DataFrame:
     return out
 
 
-def opening_stock(t: Tables) -> DataFrame:
+def opening_stock(t: Tables, with_threshold: bool = False) -> DataFrame:
     """Opening state per (variant, branch): the highest-id inventory row, NULL quantity as 0."""
     inv = latest_per_key(t.inventory, ["variant_id", "branch_id"], [F.col("id")], keep_null_keys=False)
-    return inv.select("variant_id", "branch_id", F.coalesce("stock_qty", F.lit(0)).cast("long").alias("qty"),
-                      cents(F.col("avg_cost")).cast("long").alias("cost"))
+    cols = [F.col("variant_id"), F.col("branch_id"), F.coalesce("stock_qty", F.lit(0)).cast("long").alias("qty"),
+            cents(F.col("avg_cost")).cast("long").alias("cost")]
+    if with_threshold:
+        cols.append(F.col("low_stock_threshold").cast("long").alias("threshold"))
+    return inv.select(*cols)
 
 
 def replay(events: DataFrame, opening: DataFrame) -> DataFrame:

@@ -72,6 +72,24 @@ def request_log(t: Tables, kinds: list[str] | None = None) -> DataFrame:
     return log.dropDuplicates(["seq"]).withColumn("v", J.parse(F.col("body")))
 
 
+def request_stream(spark, pattern: str, kinds: list[str] | None = None, files_per_batch: int | None = None,
+                   dedupe_delay: str = "2 hours") -> DataFrame:
+    """The request log read as a stream, with copies of a request dropped.
+
+    Copies carry the same ``seq`` and ``ts``; they are dropped within a
+    watermark on the till clock, so the de-duplication state stays bounded.
+    """
+    from shoptally.sources.schemas import SCHEMAS
+    reader = spark.readStream.schema(SCHEMAS["pos_requests"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    log = reader.parquet(pattern)
+    if kinds is not None:
+        log = log.filter(F.col("kind").isin(*kinds))
+    return (log.withWatermark("ts", dedupe_delay).dropDuplicatesWithinWatermark(["seq"])
+            .withColumn("v", J.parse(F.col("body"))))
+
+
 def _elements_ok(arr: Column, fields: dict[str, str]) -> Column:
     def ok(e):
         cond = F.coalesce(F.schema_of_variant(e).startswith("OBJECT<"), F.lit(False))
