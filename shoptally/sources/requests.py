@@ -145,18 +145,52 @@ def body_field(v: Column, name: str, code: str) -> Column:
     raise ValueError(code)
 
 
+def _typed_value(f: Column, k: Column, code: str) -> Column:
+    """The typed value of one extracted field ``f`` (a VARIANT) whose JSON type is ``k``."""
+    if code == "int":
+        return F.when(J.is_integer_type(k), F.try_variant_get(f, "$", "bigint"))
+    if code == "num":
+        return F.when(J.is_number_type(k), F.try_variant_get(f, "$", "decimal(12,2)"))
+    if code == "str":
+        return F.when(k == "STRING", F.try_variant_get(f, "$", "string"))
+    if code == "bool":
+        return F.when(k == "BOOLEAN", F.try_variant_get(f, "$", "boolean"))
+    if code == "json":
+        return F.when(k == "STRING", F.try_variant_get(f, "$", "string")).when(k.isNotNull() & (k != "VOID"),
+                                                                                F.to_json(f))
+    if code in ("cart", "items"):
+        return F.when(k.startswith("ARRAY<"), F.try_variant_get(f, "$", SQL_TYPES[code]))
+    raise ValueError(code)
+
+
 def typed_requests(log: DataFrame, kind: str) -> DataFrame:
     """Requests of one kind with the body's fields as typed columns (prefixed ``b_``).
 
     ``is_object`` tells whether the body was one JSON object and ``types_ok``
-    whether all its fields had their declared JSON types.
+    whether all its fields had their declared JSON types; ``has_x`` whether
+    field x is present and not null. The fields are pulled out of the body
+    once, as a struct of VARIANTs, and each field's JSON type is computed
+    once in its own projection.
     """
-    v = F.col("v")
-    cols = [body_field(v, name, code).alias(f"b_{name}") for name, code in KINDS[kind].items()]
-    presence = [(~J.absent_or_null(v, name)).alias(f"has_{name}") for name in KINDS[kind]]
-    return (log.filter(F.col("kind") == F.lit(kind))
-            .select("seq", "ts", "user_id", "kind", "body", "v", J.is_object(v).alias("is_object"),
-                    fields_ok(v, kind).alias("types_ok"), *cols, *presence))
+    fields = KINDS[kind]
+    struct_type = "struct<" + ",".join(f"`{n}`:variant" for n in fields) + ">"
+    base = (log.filter(F.col("kind") == F.lit(kind))
+            .withColumn("_f", F.when(J.is_object(F.col("v")), F.try_variant_get(F.col("v"), "$", struct_type))))
+    kinds = base.select("*", *[F.schema_of_variant(F.col("_f")[n]).alias(f"_k_{n}") for n in fields])
+    checks = F.lit(True)
+    for n, code in fields.items():
+        k = F.col(f"_k_{n}")
+        if code in ("cart", "items"):
+            line = CART_LINE if code == "cart" else RETURN_LINE
+            checks = checks & J.type_ok(k, "array") & F.when(k.startswith("ARRAY<"), _elements_ok(
+                F.try_variant_get(F.col("_f")[n], "$", "array<variant>"), line)).otherwise(F.lit(True))
+        elif code != "json":
+            checks = checks & J.type_ok(k, code)
+    return kinds.select(
+        "seq", "ts", "user_id", "kind", "body", "v", J.is_object(F.col("v")).alias("is_object"),
+        F.coalesce(checks, F.lit(True)).alias("types_ok"),
+        *[_typed_value(F.col("_f")[n], F.col(f"_k_{n}"), code).alias(f"b_{n}") for n, code in fields.items()],
+        *[(F.col(f"_k_{n}").isNotNull() & (F.col(f"_k_{n}") != "VOID")).alias(f"has_{n}") for n in fields])
 
 
 def ingest_requests(t: Tables) -> DataFrame:
