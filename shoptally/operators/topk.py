@@ -6,22 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k_per_group(df: DataFrame, keys: list[str], order: list, k: int,
-                    rank_col: str = "rank", salt_buckets: int = 64,
+def top_k_per_group(df: DataFrame, keys: list[str], order: list, k: int, rank_col: str = "rank",
                     salt_from: str | None = None) -> DataFrame:
     """The first ``k`` rows of each group under ``order``, numbered 1..k.
 
-    Two passes. First the top ``k`` within (group, salt), where the salt is a
-    hash of ``salt_from`` (default: every column), so a group holding a third
-    of the data is cut across ``salt_buckets`` tasks; Spark also applies a
-    partial per-group limit before that shuffle. Then the top ``k`` among
-    those survivors, at most ``k * salt_buckets`` rows per group. The order
-    must be total (end it with a unique column) for the result to be exact.
+    Written as ``row_number() <= k`` so that Spark plans a partial group
+    limit before the shuffle: every map task sends at most ``k`` rows per
+    group, so a group holding a third of the data reaches its reducer as at
+    most ``k`` rows per map task, never as all of its rows. The order must be
+    total (end it with a unique column) for the result to be exact.
+    ``salt_from`` is accepted for callers that name the column that makes the
+    order unique; it does not change the plan.
     """
-    salt_src = F.col(salt_from) if salt_from else F.hash(*[F.col(c) for c in df.columns])
-    salted = df.withColumn("_salt", F.pmod(salt_src.cast("long"), F.lit(salt_buckets)))
-    w1 = Window.partitionBy(*keys, "_salt").orderBy(*order)
-    first = (salted.withColumn("_r1", F.row_number().over(w1))
-             .filter(F.col("_r1") <= k).drop("_r1", "_salt"))
-    w2 = Window.partitionBy(*keys).orderBy(*order)
-    return first.withColumn(rank_col, F.row_number().over(w2)).filter(F.col(rank_col) <= k)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)

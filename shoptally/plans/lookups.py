@@ -99,11 +99,15 @@ def matching_variants(searches: DataFrame, variants: DataFrame) -> DataFrame:
     grams = (searches.select("seq", F.explode(F.filter(_bigrams(lq), lambda g: ~g.rlike(r"[%_\\]"))).alias("gram"))
              .join(freq, "gram", "left")
              .groupBy("seq").agg(F.min_by("gram", F.struct(F.coalesce("_df", F.lit(0)), F.col("gram"))).alias("gram")))
-    pattern = searches.select("seq", _like_pattern(lq).alias("pat"))
+    pattern = searches.select("seq", _like_pattern(lq).alias("pat"), lq.alias("lit"),
+                              lq.rlike(r"[%_]").alias("wild"))
     keyed = grams.join(pattern, "seq")
-    hit = (F.coalesce(F.like(F.col("t1"), F.col("pat")), F.lit(False)) |
-           F.coalesce(F.like(F.col("t2"), F.col("pat")), F.lit(False)) |
-           F.coalesce(F.like(F.col("t3"), F.col("pat")), F.lit(False)))
+
+    def found(text: str):
+        # Texts without wildcards need no pattern: a plain substring test.
+        return F.coalesce(F.when(F.col("wild"), F.like(F.col(text), F.col("pat")))
+                          .otherwise(F.col(text).contains(F.col("lit"))), F.lit(False))
+    hit = found("t1") | found("t2") | found("t3")
     indexed = (keyed.join(index, "gram").join(texts, "variant_id")
                .filter(hit).select("seq", "variant_id"))
     unkeyed = pattern.join(grams.select("seq"), "seq", "left_anti")
@@ -128,10 +132,19 @@ def search_products(t: Tables, limit: int = SEARCH_LIMIT) -> DataFrame:
     hits = matching_variants(valid.select("seq", "q"), live).join(valid.select("seq", "at"), "seq")
     stock = active_stock(t).select(F.col("id").alias("inventory_id"), "variant_id", "branch_id", "stock_qty")
     totals = stock.groupBy("variant_id").agg(F.sum(F.coalesce("stock_qty", F.lit(0))).alias("total_stock"))
-    here = (hits.filter(F.col("at").isNotNull())
-            .join(stock, (hits["variant_id"] == stock["variant_id"]) & (hits["at"] == stock["branch_id"]))
-            .select("seq", hits["variant_id"], "inventory_id", "stock_qty"))
-    anywhere = (hits.filter(F.col("at").isNull()).join(stock, "variant_id", "left")
+    # Rows rank by product name and variant first, so only a search's first `limit`
+    # variants that yield a row can reach its first `limit` rows: cut there before
+    # pairing variants with their stock rows.
+    stocked = stock.select("variant_id", F.col("branch_id").alias("at")).distinct()
+    here_ok = hits.filter(F.col("at").isNotNull()).join(stocked, ["variant_id", "at"], "left_semi")
+    cand = here_ok.unionByName(hits.filter(F.col("at").isNull())).join(
+        live.select("variant_id", "product_name"), "variant_id")
+    first = top_k_per_group(cand, ["seq"], [F.asc("product_name"), F.asc("variant_id")], limit, "_vr",
+                            salt_from="variant_id").select("seq", "variant_id", "at")
+    here = (first.filter(F.col("at").isNotNull())
+            .join(stock, (first["variant_id"] == stock["variant_id"]) & (first["at"] == stock["branch_id"]))
+            .select("seq", first["variant_id"], "inventory_id", "stock_qty"))
+    anywhere = (first.filter(F.col("at").isNull()).join(stock, "variant_id", "left")
                 .select("seq", "variant_id", "inventory_id", "stock_qty"))
     rows = (here.unionByName(anywhere).join(live, "variant_id").join(totals, "variant_id", "left"))
     ranked = top_k_per_group(rows, ["seq"], [F.asc("product_name"), F.asc("variant_id"),
