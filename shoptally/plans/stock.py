@@ -90,13 +90,32 @@ def opening_stock(t: Tables, with_threshold: bool = False) -> DataFrame:
     return inv.select(*cols)
 
 
+def fold_partitions(df: DataFrame) -> int:
+    """Tasks for a Python fold: the session's shuffle partitions.
+
+    The fold's input is small per row but costly per group, so the shuffle
+    feeding it is given an explicit width; adaptive execution would otherwise
+    coalesce it into a few tasks and run the Python fold serially.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def replay(events: DataFrame, opening: DataFrame) -> DataFrame:
-    """Fold accepted events over the opening state, per variant, in seq order."""
-    fold_cols = ["seq", "variant_id", "kind", "branch_id", "to_branch_id", "n", "cost", "reason"]
-    ev = events.select(*fold_cols)
-    op = opening.join(ev.select("variant_id").distinct(), "variant_id", "left_semi")
-    return (ev.groupBy("variant_id").cogroup(op.groupBy("variant_id"))
-            .applyInPandas(lambda e, o: ledger.replay_group(o, e), ledger.EVENT_OUT))
+    """Fold accepted events over the opening state, per variant, in seq order.
+
+    Opening rows join the events as rows of kind 'opening' that sort first;
+    rows are hash-partitioned by variant and sorted within each partition by
+    (variant, seq) (an external sort that spills), then folded in one pass
+    per partition, so no variant's events need to fit in memory at once.
+    """
+    ev = events.select(*ledger.FOLD_IN)
+    op = (opening.join(ev.select("variant_id").distinct(), "variant_id", "left_semi")
+          .select("variant_id", F.lit(-1).cast("long").alias("seq"), F.lit(ledger.OPENING).alias("kind"), "branch_id",
+                  F.lit(None).cast("long").alias("to_branch_id"), F.col("qty").alias("n"), "cost",
+                  F.lit(None).cast("string").alias("reason")))
+    rows = (ev.unionByName(op).repartition(fold_partitions(events), "variant_id")
+            .sortWithinPartitions("variant_id", "seq"))
+    return rows.mapInPandas(ledger.fold_partition, ledger.EVENT_OUT)
 
 
 def _money(col: str) -> Column:
