@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.text import trim_space
 from shoptally.operators.dedupe import latest_per_key
-from shoptally.operators.joins import checked_broadcast
 from shoptally.operators.topk import top_k_per_group
 from shoptally.plans.catalog import active_stock, live_variants
 from shoptally.sources.requests import request_log, typed_requests
@@ -87,7 +86,7 @@ def matching_variants(searches: DataFrame, variants: DataFrame) -> DataFrame:
     pattern's literal characters, so each search joins, on its rarest such
     bigram, only the variants holding it, and the pattern test runs on those.
     Searches with no literal bigram (say ``%a``) are tested against every
-    variant in a broadcast nested-loop join.
+    variant in a nested-loop join, broadcast when Spark estimates them small.
     """
     texts = variants.select("variant_id", F.lower("product_name").alias("t1"), F.lower("sku").alias("t2"),
                             F.lower("barcode").alias("t3"))
@@ -111,7 +110,9 @@ def matching_variants(searches: DataFrame, variants: DataFrame) -> DataFrame:
     indexed = (keyed.join(index, "gram").join(texts, "variant_id")
                .filter(hit).select("seq", "variant_id"))
     unkeyed = pattern.join(grams.select("seq"), "seq", "left_anti")
-    scanned = (texts.join(checked_broadcast(unkeyed), hit).select("seq", "variant_id"))
+    # Spark plans this non-equi join as a broadcast nested loop when the
+    # searches without a literal bigram are small by its size estimate.
+    scanned = texts.join(unkeyed, hit).select("seq", "variant_id")
     return indexed.unionByName(scanned)
 
 
