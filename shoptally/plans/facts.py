@@ -67,6 +67,17 @@ def refund_lines_of(t: Tables, refunds: DataFrame, refund_cols: list[str]) -> Da
     return t.refund_lines.join(r, "return_id")
 
 
+def refund_lines_with_variant(t: Tables, refund_lines: DataFrame) -> DataFrame:
+    """Refund lines with the variant of the sale line they name.
+
+    The join runs before collapsing repeated sale lines, and the collapse is on
+    the (unique) refund line id, so when the refund lines are few Spark can
+    broadcast them and the sale lines are scanned but never shuffled.
+    """
+    sale_lines = t.receipt_lines.select(F.col("id").alias("sale_item_id"), "variant_id")
+    return refund_lines.join(sale_lines, "sale_item_id").dropDuplicates(["id"])
+
+
 def line_cost(qty: str = "quantity", cost: str = "unit_cost"):
     """unit_cost * quantity where the cost is known, else 0."""
     return F.coalesce(F.col(cost) * F.col(qty), F.lit(0).cast("decimal(21,2)"))

@@ -63,11 +63,13 @@ def receipt_documents(t: Tables) -> DataFrame:
     variants = (t.product_variants.select(F.col("id").alias("variant_id"), "product_id", "sku", "size", "color")
                 .join(prods, "product_id", "left"))
     lines = (t.receipt_lines.select("id", "sale_id", "variant_id", "quantity", "unit_price", "total_price")
-             .dropDuplicates(["id"])
              .join(variants, "variant_id", "left"))
+    # Repeated copies of a line are identical, so they collapse inside the
+    # per-receipt grouping (array_distinct) without a separate shuffle by id.
     items = (lines.groupBy("sale_id")
-             .agg(F.sort_array(F.collect_list(F.struct("id", "variant_id", "sku", "size", "color", "product_name",
-                                                       "quantity", "unit_price", "total_price"))).alias("items")))
+             .agg(F.sort_array(F.array_distinct(F.collect_list(
+                 F.struct("id", "variant_id", "sku", "size", "color", "product_name", "quantity", "unit_price",
+                          "total_price")))).alias("items")))
     b = t.branches.select(F.col("id").alias("branch_id"), "branch_name", F.col("address").alias("branch_address"),
                           F.col("phone").alias("branch_phone"))
     d = t.discounts.select(F.col("id").alias("discount_id"), F.col("name").alias("discount_name"))

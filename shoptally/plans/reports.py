@@ -13,7 +13,7 @@ figure instead.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ def _branch_filter(df: DataFrame, branch: int | None, col: str = "branch_id") ->
 
 
 def _summary_measures(receipts: DataFrame, refunds: DataFrame) -> DataFrame:
-    """RP1's five measures in one aggregate over the union of sales and refunds."""
+    """The daily-summary measures in one aggregate over the union of sales and refunds."""
     sales = receipts.select(F.lit(1).alias("is_sale"), money.amount("total_amount").alias("total"),
                             money.amount("discount_amount").alias("discount"),
                             money.zero().alias("refund"))
@@ -166,8 +166,7 @@ def _sold_and_returned(t: Tables, lo: datetime, hi: datetime, branch: int | None
                  F.sum(facts.line_value()).alias("sold_value"),
                  F.sum(facts.line_cost()).alias("sold_cost")))
     f = _branch_filter(facts.refunds_between(t, lo, hi), branch)
-    sale_lines = facts.distinct_lines(t).select(F.col("id").alias("sale_item_id"), "variant_id")
-    returned = (facts.refund_lines_of(t, f, []).join(sale_lines, "sale_item_id")
+    returned = (facts.refund_lines_with_variant(t, facts.refund_lines_of(t, f, []))
                 .groupBy("variant_id")
                 .agg(F.sum("quantity").cast("long").alias("ret_qty"),
                      F.sum(facts.line_value()).alias("ret_value"),
@@ -373,6 +372,3 @@ def branch_stats(t: Tables, as_of: datetime, tz: str = DEFAULT_TZ) -> DataFrame:
                     F.coalesce("_txn", F.lit(0)).cast("long").alias("today_transactions"),
                     F.coalesce("_low", F.lit(0)).cast("long").alias("low_stock_count")))
 
-
-def previous_day(d: date) -> date:
-    return d - timedelta(days=1)
