@@ -163,12 +163,13 @@ def _typed_value(f: Column, k: Column, code: str) -> Column:
     raise ValueError(code)
 
 
-def typed_requests(log: DataFrame, kind: str) -> DataFrame:
+def typed_requests(log: DataFrame, kind: str, with_kinds: bool = False) -> DataFrame:
     """Requests of one kind with the body's fields as typed columns (prefixed ``b_``).
 
     ``is_object`` tells whether the body was one JSON object and ``types_ok``
     whether all its fields had their declared JSON types; ``has_x`` whether
-    field x is present and not null, and ``k_x`` its JSON type. The fields are pulled out of the body
+    field x is present and not null, and, with ``with_kinds``, ``k_x`` its
+    JSON type. The fields are pulled out of the body
     once, as a struct of VARIANTs, and each field's JSON type is computed
     once in its own projection.
     """
@@ -191,7 +192,7 @@ def typed_requests(log: DataFrame, kind: str) -> DataFrame:
         F.coalesce(checks, F.lit(True)).alias("types_ok"),
         *[_typed_value(F.col("_f")[n], F.col(f"_k_{n}"), code).alias(f"b_{n}") for n, code in fields.items()],
         *[(F.col(f"_k_{n}").isNotNull() & (F.col(f"_k_{n}") != "VOID")).alias(f"has_{n}") for n in fields],
-        *[F.col(f"_k_{n}").alias(f"k_{n}") for n in fields])
+        *([F.col(f"_k_{n}").alias(f"k_{n}") for n in fields] if with_kinds else []))
 
 
 def ingest_requests(t: Tables) -> DataFrame:
