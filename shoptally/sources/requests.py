@@ -209,17 +209,19 @@ def write_ingested(t: Tables, out: str) -> dict[str, str]:
     """
     checked = ingest_status(request_log(t))
     staged = f"{out}/_checked"
-    checked.drop("v").write.mode("overwrite").parquet(staged)
+    # Staged once, partitioned by kind, so each kind's typing reads only its own rows.
+    checked.drop("v").write.mode("overwrite").partitionBy("status", "kind").parquet(staged)
     spark = t.spark
-    base = spark.read.parquet(staged).withColumn("v", J.parse(F.col("body")))
+    base = spark.read.parquet(staged)
     paths = {}
     (base.filter(F.col("status") == "reject").select("seq", "kind", "ts", "user_id", "body", "reason")
      .write.mode("overwrite").parquet(f"{out}/rejects"))
     paths["rejects"] = f"{out}/rejects"
-    ok = base.filter(F.col("status") == "ok")
     for kind in KINDS:
         path = f"{out}/typed/{kind}"
-        (typed_requests(ok, kind).drop("v", "body", "is_object", "types_ok")
+        rows = (base.filter((F.col("status") == "ok") & (F.col("kind") == kind))
+                .withColumn("v", J.parse(F.col("body"))))
+        (typed_requests(rows, kind).drop("v", "body", "is_object", "types_ok")
          .write.mode("overwrite").parquet(path))
         paths[kind] = path
     return paths
