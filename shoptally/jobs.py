@@ -17,7 +17,7 @@ from shoptally.plans import (analytics, catalog, checkout, directory, held, hist
                              replay, reports, returns, stock)
 from shoptally.session import output_root
 from shoptally.streaming import checkout_stream, daily_revenue, stock_ledger
-from shoptally.sources import requests
+from shoptally.sources import requests, sinks
 from shoptally.session import new_run_dir
 from shoptally.sources.tables import load_tables
 
@@ -217,8 +217,7 @@ def search_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_all(frames: dict[str, DataFrame], run: str) -> None:
-    for name, df in frames.items():
-        df.write.mode("overwrite").parquet(f"{run}/{name}")
+    sinks.write_tables(frames, run)
 
 
 def stock_requests(spark: SparkSession, root: str) -> DataFrame:
