@@ -34,7 +34,7 @@ class Rule:
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
-    Rule("hex", r"[0-9a-f]+", 0, 16),
+    Rule("hex", r"[0-9a-f]{16,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("hosting_token", r"gh[opsu]_[A-Za-z0-9]+", 0, 40),
     Rule("chat_token", r"xox[abps]-[A-Za-z0-9-]+", 0, 15),
@@ -131,11 +131,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     none = F.array().cast("array<struct<start:int,rule:int,end:int>>")
     found = []
     for order, rule in enumerate(rules):
-        if rule.kind in indexed:
-            open_text = F.array_contains("kinds", rule.kind)
-        else:
-            open_text = text.rlike(rule.pattern.removesuffix("+") + f"{{{rule.min_length}}}" if rule.pattern.endswith("]+")
-                                   and rule.group == 0 and rule.pattern.startswith("[") else rule.pattern)
+        open_text = F.array_contains("kinds", rule.kind) if rule.kind in indexed else text.rlike(rule.pattern)
         found.append(F.when(open_text, _spans(text, order, rule)).otherwise(none))
     return (docs.select("doc_id", "text").join(possible, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
             .select("doc_id", F.array_sort(F.concat(*found)).alias("spans")))
