@@ -59,7 +59,7 @@ def minimax_cuts(groups: DataFrame, end: str, total: int, shards: int, max_ends:
     ``groups`` has the running total of sizes at each group's end. Each pass groups
     the ends near possible cuts into at most ``max_ends`` cells or so.
     """
-    low, high, windows = 1, total, [(0, total)]
+    low, high, windows, width = 1, total, [(0, total)], 2 * total
     while True:
         merged = []
         for first, last in sorted(windows):
@@ -67,7 +67,8 @@ def minimax_cuts(groups: DataFrame, end: str, total: int, shards: int, max_ends:
                 merged[-1][1] = max(merged[-1][1], last)
             else:
                 merged.append([first, last])
-        width = max(1, sum(last - first for first, last in merged) // max_ends)
+        finer = sum(last - first for first, last in merged) // max_ends
+        width = max(1, min(finer, width // 2))  # halved at least, so that the search ends
         near = F.lit(False)
         for first, last in merged:
             near = near | F.col(end).between(first, last)
