@@ -14,6 +14,7 @@ from shoptally.llm.plain_text import html_to_text
 from shoptally.llm.staging import staged
 
 MAX_RATIO = 0.1
+LARGE_HOSTS = 1_000  # hosts with this fraction of all pages; there are no more than so many
 MIN_PAGES = 5  # a line on fewer pages is no boilerplate, however small the site
 
 
@@ -38,7 +39,13 @@ def drop_site_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: i
               .groupBy("host", "_line").agg(F.count(F.lit(1)).alias("_on")).filter(F.col("_on") >= min_pages))
     repeated = (counts.join(totals, "host").filter(F.col("_on") > max_ratio * F.col("_pages"))
                 .groupBy("host").agg(F.collect_list("_line").alias("_repeated")))
-    marked = rows.join(repeated, "host", "left")
+    hosts = totals.join(repeated, "host", "left").withColumn("_repeated", F.coalesce("_repeated", F.array().cast("array<bigint>")))
+    # Pages of large hosts stay where they are; only those of small hosts are shuffled by host.
+    large = hosts.filter(F.col("_pages") * LARGE_HOSTS >= (totals.agg(F.sum("_pages")).first()[0] or 0)).drop("_pages")
+    looked_up = rows.join(F.broadcast(large), "host", "left")
+    settled = F.col("host").isNull() | F.col("_repeated").isNotNull()
+    marked = looked_up.filter(settled).unionByName(
+        looked_up.filter(~settled).drop("_repeated").join(hosts.drop("_pages"), "host", "left"))
     kept = F.when(F.col("_repeated").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda x: ~F.array_contains("_repeated", F.xxhash64(x))))
     return marked.withColumn("_kept", kept).select(

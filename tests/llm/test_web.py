@@ -60,7 +60,9 @@ def test_written_archive_parses_record_by_record(records, scratch):
     assert sorted(seen) == sorted(r["record_id"] for r in records.collect())
 
 
-def test_site_lines(spark):
+@pytest.mark.parametrize("large_hosts", [1, 1_000])
+def test_site_lines(spark, monkeypatch, large_hosts):
+    monkeypatch.setattr(site_lines, "LARGE_HOSTS", large_hosts)
     pages = [(i, f"https://User@Big.example:80/{i}", f"<li>Menu<li>Own {i}<p>{'Rare' if i < 2 else 'More'} note") for i in range(40)]
     pages += [(100 + i, "http://small.example", "<p>Menu<p>Menu") for i in range(3)]
     pages += [(200, None, "<p>Menu"), (201, "no url", "<p>Menu"), (202, "http://big.example", None), (202, "http://big.example", None)]
