@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import base64
-import hashlib
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.llm.batches import small_parts
+
 # The split pattern that the rank files were trained with.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
@@ -55,12 +56,13 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
 
     def run(batches):
         encoding = tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
-        for batch in batches:
-            ids = [encode(encoding, text or "") for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [x.tobytes() for x in ids],
-                                "decoded": [encoding.decode_bytes(x.tolist()) for x in ids]})
+        for batch in small_parts(batches):
+            ids = [encode(encoding, text or "") for text in batch.column(1).to_pylist()]
+            yield pa.record_batch([batch.column(0), pa.array([x.tobytes() for x in ids], pa.binary()),
+                                   pa.array([encoding.decode_bytes(x.tolist()) for x in ids], pa.binary())],
+                                  ["doc_id", "ids", "decoded"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids binary, decoded binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, decoded binary")
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.llm.batches import small_parts
 from shoptally.llm.bloom import build_filter
 from shoptally.llm.components import connected_components
 from shoptally.llm.shingles import WordHashes, mix, shingle_hashes
@@ -60,17 +61,12 @@ def joint_estimate(one: np.ndarray, others: np.ndarray, size: int, sizes: np.nda
     return (first + second - root) / (2 * others.shape[1] * u * v)
 
 
-def _slices(batch: pa.RecordBatch, rows: int = 500):
-    """Small parts of a batch, whose arrays stay in the processor's cache."""
-    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
-
-
 def sketches(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, set_key (equal for equal sets) and registers."""
 
     def run(batches):
         hashes = WordHashes()
-        for batch in (part for whole in batches for part in _slices(whole)):
+        for batch in small_parts(batches):
             shingles, bounds = shingle_hashes(batch.column(1).to_pylist(), WIDTH, hashes)
             sizes, keys = [], []
             for a, b in zip(bounds, bounds[1:]):

@@ -10,7 +10,7 @@ import xxhash
 # Odd multipliers, one per word of a shingle, and those of the final mix.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
 
 
 class WordHashes(dict):
