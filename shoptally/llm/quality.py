@@ -140,8 +140,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns."""
-    known = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
-    measure = lambda rows, *more: rows.select(F.col("doc_id"), F.col("lang").alias("stratum"), *more,
-                                              text_counts(F.col("text")).alias("counts"))
-    cutoffs = choose_cutoffs(measure(known), labels)
-    return measure(docs, F.struct("*").alias("doc")).filter(passes(cutoffs)).select("doc.*")
+    def measure(*more: Column) -> DataFrame:
+        return docs.select("doc_id", F.col("lang").alias("stratum"), *more, text_counts(F.col("text")).alias("counts"))
+
+    # Texts are counted twice, which is cheaper than to shuffle them or keep them beside their counts.
+    cutoffs = choose_cutoffs(staged(measure(), "text-counts"), labels)
+    return measure(F.struct("*").alias("doc")).filter(passes(cutoffs)).select("doc.*")
