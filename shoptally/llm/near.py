@@ -163,6 +163,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The kept document of each component, with all its columns."""
-    dropped = near_duplicates(docs).filter("not kept and doc_id is not null").select(F.col("doc_id").alias("_dropped")).distinct()
-    return (docs.select(F.struct("*").alias("doc"))
-            .join(dropped, F.col("doc.doc_id") == F.col("_dropped"), "left_anti").select("doc.*"))
+    dropped = staged(near_duplicates(docs).filter("not kept and doc_id is not null")
+                     .select(F.col("doc_id").alias("_dropped")).distinct(), "near-copies")
+    possible = F.coalesce(build_filter(dropped, "_dropped").might_contain(F.coalesce("doc.doc_id", F.lit(0))), F.lit(False))
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("_possible", possible & F.col("doc.doc_id").isNotNull())
+    # Most documents cannot be among the dropped ones and pass without a shuffle.
+    checked = rows.filter("_possible").join(dropped, F.col("doc.doc_id") == F.col("_dropped"), "left_anti")
+    return rows.filter("not _possible").unionByName(checked).select("doc.*")

@@ -108,3 +108,11 @@ def test_components_of_a_long_chain(spark):
 def test_no_documents(no_docs):
     assert exact.exact_copies(no_docs).count() == exact.drop_exact_copies(no_docs).count() == 0
     assert near.near_duplicates(no_docs).count() == near.drop_near_duplicates(no_docs).count() == 0
+
+
+def test_dropping_near_duplicates_keeps_whole_rows(docs):
+    kept = near.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] is None, r["doc_id"]) for r in kept.collect() if r["doc_id"] is not None) == sorted(
+        (False, r["doc_id"]) for r in near.near_duplicates(docs).filter("kept and doc_id is not null").collect())
+    assert kept.filter("doc_id is null").count() == 1
