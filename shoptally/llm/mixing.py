@@ -66,9 +66,10 @@ def mix(docs: DataFrame, seed: int = 0, max_repeats: int = MAX_REPEATS) -> DataF
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: every document as often as it was drawn, with all its columns.
 
-    Rows that share a doc_id follow the one drawn most often.
+    Rows that share a doc_id follow the one drawn most often. The numbers of copies
+    grow with the documents, so they are joined by a shuffle and never broadcast.
     """
     copies = mix(docs, seed).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
     return (docs.select(F.struct("*").alias("doc"))
-            .join(copies.filter("_copies > 0"), F.col("doc.doc_id").eqNullSafe(F.col("_id")))
+            .join(copies.filter("_copies > 0").hint("merge"), F.col("doc.doc_id").eqNullSafe(F.col("_id")))
             .select("doc", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select("doc.*"))
