@@ -40,7 +40,7 @@ def line_counts(t: Tables, receipt_ids: DataFrame) -> DataFrame:
 def sales_history(t: Tables, limit: int = 500) -> DataFrame:
     """Each branch's newest receipts (NULL dates last, ties by id) with branch and
     cashier names and line counts; rank 1 is the newest."""
-    limit = min(max(limit, 1), 500)
+    limit = max(limit, 1)
     r = t.receipts.filter(F.col("branch_id").isNotNull())
     top = top_k_per_group(r, ["branch_id"], [F.desc_nulls_last("sale_date"), F.desc("id")], limit,
                           salt_from="id")
@@ -118,7 +118,7 @@ def search_receipts(t: Tables, q: str, limit: int = 20) -> DataFrame:
 
 def return_history(t: Tables, limit: int = 1000) -> DataFrame:
     """Each branch's newest refunds with the original receipt number, names and line counts."""
-    limit = min(max(limit, 1), 1000)
+    limit = max(limit, 1)
     top = top_k_per_group(t.refunds, ["branch_id"], [F.desc_nulls_last("created_at"), F.desc("id")], limit,
                           salt_from="id")
     counts = (t.refund_lines.join(top.select(F.col("id").alias("return_id")), "return_id", "left_semi")

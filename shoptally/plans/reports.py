@@ -25,23 +25,21 @@ from shoptally.plans import facts
 from shoptally.sources.schemas import SUM_MONEY
 from shoptally.sources.tables import Tables
 
-MAX_DAYS = 365
-
 
 def _days(days: int | None, default: int) -> int:
     if days is None or days == 0:
         return default
     if days < 0:
         raise ValueError("days must not be negative")
-    return min(days, MAX_DAYS)
+    return days
 
 
-def _limit(limit: int | None, default: int, cap: int) -> int:
+def _limit(limit: int | None, default: int) -> int:
     if limit is None or limit == 0:
         return default
     if limit < 0:
         raise ValueError("limit must not be negative")
-    return min(limit, cap)
+    return limit
 
 
 def _branch_filter(df: DataFrame, branch: int | None, col: str = "branch_id") -> DataFrame:
@@ -202,7 +200,7 @@ def top_products(t: Tables, as_of: datetime, days: int | None = 30, limit: int |
         "variant_id", "product_name", "sku", "size", "color",
         (F.col("sold_qty") - F.col("ret_qty")).cast("long").alias("total_sold"),
         (F.col("sold_value") - F.col("ret_value")).cast(SUM_MONEY).alias("total_revenue"))
-    return out.orderBy(F.desc("total_sold"), F.asc("variant_id")).limit(_limit(limit, 10, 50))
+    return out.orderBy(F.desc("total_sold"), F.asc("variant_id")).limit(_limit(limit, 10))
 
 
 def _profit_cols(revenue, cogs):
@@ -221,7 +219,7 @@ def profit_by_product(t: Tables, as_of: datetime, days: int | None = 30, limit:
                      F.col("sold_qty").cast("long").alias("total_sold"),
                      *_profit_cols(F.col("sold_value") - F.col("ret_value"),
                                    F.col("sold_cost") - F.col("ret_cost")))
-    return out.orderBy(F.desc("gross_profit"), F.asc("variant_id")).limit(_limit(limit, 50, 200))
+    return out.orderBy(F.desc("gross_profit"), F.asc("variant_id")).limit(_limit(limit, 50))
 
 
 def profit_by_category(t: Tables, as_of: datetime, days: int | None = 30, branch: int | None = None,
