@@ -56,13 +56,6 @@ def rolling_bounds(as_of: datetime, days: int, tz: str = DEFAULT_TZ) -> tuple[da
     return start.astimezone(timezone.utc), as_utc(as_of)
 
 
-def parse_day(text: str) -> date:
-    """A ``YYYY-MM-DD`` date, rejecting anything else."""
-    if not isinstance(text, str) or len(text) != 10:
-        raise ValueError(f"expected YYYY-MM-DD, got {text!r}")
-    return date.fromisoformat(text)
-
-
 def in_half_open(col: str, lo: datetime, hi: datetime) -> Column:
     return (F.col(col) >= F.lit(lo)) & (F.col(col) < F.lit(hi))
 

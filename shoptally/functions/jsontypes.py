@@ -33,11 +33,6 @@ def kind_of(v: Column, name: str) -> Column:
     return F.schema_of_variant(field(v, name))
 
 
-def absent_or_null(v: Column, name: str) -> Column:
-    k = kind_of(v, name)
-    return k.isNull() | (k == "VOID")
-
-
 def is_integer_type(k: Column) -> Column:
     return k.isin(*INTEGER_TYPES)
 
@@ -74,10 +69,6 @@ def get_long(v: Column, name: str) -> Column:
     return F.when(is_integer_type(kind_of(v, name)), F.try_variant_get(v, f"$.{name}", "bigint"))
 
 
-def get_int(v: Column, name: str) -> Column:
-    return F.when(is_integer_type(kind_of(v, name)), F.try_variant_get(v, f"$.{name}", "int"))
-
-
 def get_decimal(v: Column, name: str, dtype: str = "decimal(12,2)") -> Column:
     """A numeric field as a decimal; NULL unless it is a JSON number."""
     k = kind_of(v, name)

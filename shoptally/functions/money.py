@@ -52,13 +52,6 @@ def mean_half_up(sum_amount: Column, count: Column, dtype: str = "decimal(14,2)"
     return F.when(count == 0, F.lit(0)).otherwise(q / 100).cast(dtype)
 
 
-def scale_half_up(value: Column, factor_num: Column, factor_den: Column,
-                  dtype: str = "decimal(10,2)") -> Column:
-    """value * factor_num / factor_den, rounded half-up to cents exactly."""
-    q = div_half_up(cents(value) * factor_num.cast(WHOLE), factor_den)
-    return (q / 100).cast(dtype)
-
-
 def margin_pct(profit: Column, revenue: Column) -> Column:
     """100 * profit / revenue rounded half-up to two places when revenue > 0, else 0."""
     pct = div_half_up(cents(profit) * 10000, cents(revenue))

@@ -22,8 +22,3 @@ def blank_to_null(col: Column) -> Column:
 
 def display_name(full_name: Column, username: Column) -> Column:
     return F.coalesce(full_name, username)
-
-
-def contains_pattern(q: Column) -> Column:
-    """A LIKE pattern that finds ``q`` anywhere; % and _ in ``q`` stay wildcards."""
-    return F.concat(F.lit("%"), q, F.lit("%"))

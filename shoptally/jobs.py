@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.plans import (analytics, catalog, checkout, directory, held, history, lookups, masterdata, quality,
                              replay, reports, returns, stock)
-from shoptally.session import output_root
+from shoptally.session import new_run_dir, output_root, stream_dir
 from shoptally.streaming import checkout_stream, daily_revenue, stock_ledger
 from shoptally.sources import requests, sinks
-from shoptally.session import new_run_dir
 from shoptally.sources.tables import load_tables
 
 YEAR_END = datetime(2025, 12, 31, 18, 29, 59, tzinfo=timezone.utc)
@@ -270,7 +269,7 @@ def return_requests(spark: SparkSession, root: str) -> DataFrame:
 def held_cart_requests(spark: SparkSession, root: str) -> DataFrame:
     """Park, resume and discard carts (cashiers only); write the parked-cart table."""
     run = new_run_dir(spark, "held_cart_requests")
-    results, parked = held.held_cart_requests(load_tables(spark, root), cashiers_only=True)
+    results, parked = held.held_cart_requests(load_tables(spark, root))
     parked.drop("item_count").write.parquet(f"{run}/held_sales")
     return results
 
@@ -347,7 +346,7 @@ def branch_changes(spark: SparkSession, root: str) -> DataFrame:
 def branch_purge(spark: SparkSession, root: str) -> DataFrame:
     """Purge inactive, unreferenced branches with their stock rows and parked carts."""
     t = load_tables(spark, root)
-    _, parked = held.held_cart_requests(t, cashiers_only=True)
+    _, parked = held.held_cart_requests(t)
     out = masterdata.branch_purge(t, parked.drop("item_count"))
     return _persist(spark, "branch_purge", out.pop("results"), **out)
 
@@ -398,14 +397,14 @@ def publish_facts_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Daily totals per branch from receipts and refunds read as streams (48 hours lateness)."""
-    run = new_run_dir(spark, "stream_daily_revenue")
+    run = stream_dir(spark, "stream_daily_revenue")
     return daily_revenue.run_daily_revenue(spark, f"{root}/receipts.parquet*", f"{root}/refunds.parquet*",
                                            f"{run}/out", f"{run}/checkpoint")
 
 
 def stream_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Stock and average cost per (variant, branch) from the request log read as a stream."""
-    run = new_run_dir(spark, "stream_stock_ledger")
+    run = stream_dir(spark, "stream_stock_ledger")
     t = load_tables(spark, root)
     log = (requests.request_stream(spark, f"{root}/pos_requests.parquet*", stock.STOCK_KINDS))
     events = stock.stock_events(t, log)
@@ -415,7 +414,7 @@ def stream_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_checkout_requests(spark: SparkSession, root: str) -> DataFrame:
     """Checkout run on the request log read as a stream, batch by batch."""
-    run = new_run_dir(spark, "stream_checkout_requests")
+    run = stream_dir(spark, "stream_checkout_requests")
     return checkout_stream.run_checkout_stream(spark, load_tables(spark, root), f"{root}/pos_requests.parquet*",
                                                f"{run}/out", f"{run}/checkpoint")
 

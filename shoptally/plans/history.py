@@ -42,8 +42,7 @@ def sales_history(t: Tables, limit: int = 500) -> DataFrame:
     cashier names and line counts; rank 1 is the newest."""
     limit = max(limit, 1)
     r = t.receipts.filter(F.col("branch_id").isNotNull())
-    top = top_k_per_group(r, ["branch_id"], [F.desc_nulls_last("sale_date"), F.desc("id")], limit,
-                          salt_from="id")
+    top = top_k_per_group(r, ["branch_id"], [F.desc_nulls_last("sale_date"), F.desc("id")], limit)
     counts = line_counts(t, top.select("id"))
     return (top.join(branch_names(t), "branch_id", "left")
             .join(staff_names(t, "cashier_id", "_cashier"), "cashier_id", "left")
@@ -119,8 +118,7 @@ def search_receipts(t: Tables, q: str, limit: int = 20) -> DataFrame:
 def return_history(t: Tables, limit: int = 1000) -> DataFrame:
     """Each branch's newest refunds with the original receipt number, names and line counts."""
     limit = max(limit, 1)
-    top = top_k_per_group(t.refunds, ["branch_id"], [F.desc_nulls_last("created_at"), F.desc("id")], limit,
-                          salt_from="id")
+    top = top_k_per_group(t.refunds, ["branch_id"], [F.desc_nulls_last("created_at"), F.desc("id")], limit)
     counts = (t.refund_lines.join(top.select(F.col("id").alias("return_id")), "return_id", "left_semi")
               .groupBy("return_id").agg(F.count(F.lit(1)).alias("item_count")))
     orig = t.receipts.select(F.col("id").alias("original_sale_id"), F.col("receipt_number").alias("original_receipt_number"))

@@ -140,8 +140,7 @@ def search_products(t: Tables, limit: int = SEARCH_LIMIT) -> DataFrame:
     here_ok = hits.filter(F.col("at").isNotNull()).join(stocked, ["variant_id", "at"], "left_semi")
     cand = here_ok.unionByName(hits.filter(F.col("at").isNull())).join(
         live.select("variant_id", "product_name"), "variant_id")
-    first = top_k_per_group(cand, ["seq"], [F.asc("product_name"), F.asc("variant_id")], limit, "_vr",
-                            salt_from="variant_id").select("seq", "variant_id", "at")
+    first = top_k_per_group(cand, ["seq"], [F.asc("product_name"), F.asc("variant_id")], limit, "_vr").select("seq", "variant_id", "at")
     here = (first.filter(F.col("at").isNotNull())
             .join(stock, (first["variant_id"] == stock["variant_id"]) & (first["at"] == stock["branch_id"]))
             .select("seq", first["variant_id"], "inventory_id", "stock_qty"))

@@ -1,7 +1,7 @@
 -- Carts still parked after hold, resume and discard requests in seq order.
 WITH req AS (SELECT DISTINCT seq, ts, user_id, kind, body FROM pos_requests WHERE kind IN ('hold', 'resume', 'discard')),
 j AS (SELECT r.*, s.branch_id AS ub, CASE WHEN json_valid(r.body) AND json_type(r.body) = 'OBJECT' THEN r.body END AS b
-      FROM req r LEFT JOIN staff s ON s.id = r.user_id),
+      FROM req r JOIN staff s ON s.id = r.user_id AND s.role_id = 3),
 holds AS (SELECT seq, ts, user_id, ub AS branch_id, json_extract_string(b, '$.customer_note') AS customer_note,
                  json_array_length(json_extract(b, '$.cart')) AS n
           FROM j WHERE kind = 'hold' AND b IS NOT NULL AND json_type(b, '$.cart') = 'ARRAY' AND json_array_length(json_extract(b, '$.cart')) > 0),

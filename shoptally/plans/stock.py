@@ -8,6 +8,8 @@ fold, which runs per variant.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from shoptally.sources.requests import request_log, typed_requests
 from shoptally.sources.tables import Tables
 
 OWNER, MANAGER = 1, 2
+MAX_COST = Decimal("99999999.99")  # the highest cost that a stock row can hold
 STOCK_KINDS = ["receive", "adjust", "transfer"]
 
 
@@ -52,7 +55,7 @@ def stock_events(t: Tables, log: DataFrame | None = None) -> DataFrame:
         if kind == "receive":
             at, to, n = F.col("b_branch_id"), F.lit(None).cast("long"), F.col("b_quantity")
             cost = F.col("b_unit_cost")
-            bad_q = n.isNull() | (n <= 0) | (cost < 0)
+            bad_q = n.isNull() | (n <= 0) | (F.col("has_unit_cost") & (cost.isNull() | (cost < 0) | (cost > MAX_COST)))
             same = F.lit(False)
             needed = F.col("b_variant_id").isNull() | at.isNull()
         elif kind == "adjust":
@@ -68,7 +71,7 @@ def stock_events(t: Tables, log: DataFrame | None = None) -> DataFrame:
             same = at == to
             needed = F.col("b_variant_id").isNull() | at.isNull() | to.isNull()
         reason = first_reason((~F.col("is_object") | ~F.col("types_ok") | needed, "malformed"),
-                              (~may_manage(at), "forbidden"), (bad_q, "bad_quantity"), (same, "same_branch"))
+                              (~may_manage(at), "forbidden"), (bad_q | (n > ledger.MAX_QTY), "bad_quantity"), (same, "same_branch"))
         parts.append(r.select("seq", "ts", "user_id", F.lit(kind).alias("kind"),
                               F.col("b_variant_id").alias("variant_id"), at.alias("branch_id"),
                               to.alias("to_branch_id"), n.alias("n"), cents(cost).cast("long").alias("cost"),
@@ -212,11 +215,12 @@ def threshold_requests(t: Tables) -> tuple[DataFrame, DataFrame]:
     Otherwise 'noop' when no inventory row has the pair, else 'applied'; the
     applied request with the highest seq per pair sets every row of that pair.
     """
+    # A mistyped id reads as NULL, and so does a mistyped threshold, which has a reason of its own.
     r = typed_requests(request_log(t, ["threshold"]), "threshold").join(acting_users(t), "user_id", "left")
     needed = F.col("b_variant_id").isNull() | F.col("b_branch_id").isNull()
-    reason = first_reason((~F.col("is_object") | ~F.col("types_ok") | needed, "malformed"),
+    reason = first_reason((~F.col("is_object") | needed, "malformed"),
                           (~may_manage(F.col("b_branch_id")), "forbidden"),
-                          (F.col("b_threshold").isNull() | (F.col("b_threshold") < 1), "bad_threshold"))
+                          (F.col("b_threshold").isNull() | ~F.col("b_threshold").between(1, ledger.MAX_QTY), "bad_threshold"))
     reqs = r.select("seq", F.col("b_variant_id").alias("variant_id"), F.col("b_branch_id").alias("branch_id"),
                     F.col("b_threshold").alias("threshold"), reason.alias("reason"))
     pairs = t.inventory.select("variant_id", "branch_id").distinct()

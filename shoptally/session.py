@@ -19,6 +19,7 @@ RECOMMENDED_CONF = {
 }
 
 OUTPUT_DIR_CONF = "spark.shoptally.output.dir"
+STREAM_DIR_CONF = "spark.shoptally.stream.dir"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -51,6 +52,16 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shoptally"
 
 
+def stream_dir(spark: SparkSession, job: str) -> str:
+    """Where a stream job keeps its output and checkpoint.
+
+    With ``spark.shoptally.stream.dir`` set, a job that stopped goes on from
+    there when it is started again; without it, every start is a new run.
+    """
+    path = spark.conf.get(STREAM_DIR_CONF, None)
+    return f"{path.rstrip('/')}/{job}" if path else new_run_dir(spark, job)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, so no run overwrites a path being read."""
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

@@ -72,12 +72,11 @@ def request_log(t: Tables, kinds: list[str] | None = None) -> DataFrame:
     return log.dropDuplicates(["seq"]).withColumn("v", J.parse(F.col("body")))
 
 
-def request_stream(spark, pattern: str, kinds: list[str] | None = None, files_per_batch: int | None = None,
-                   dedupe_delay: str = "2 hours") -> DataFrame:
-    """The request log read as a stream, with copies of a request dropped.
+def request_stream(spark, pattern: str, kinds: list[str] | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """The request log read as a stream, copies of a request included.
 
-    Copies carry the same ``seq`` and ``ts``; they are dropped within a
-    watermark on the till clock, so the de-duplication state stays bounded.
+    Till clocks can be hours apart, so nothing is dropped by time here; readers
+    recognise copies by their ``seq``.
     """
     from shoptally.sources.schemas import SCHEMAS
     reader = spark.readStream.schema(SCHEMAS["pos_requests"])
@@ -86,8 +85,19 @@ def request_stream(spark, pattern: str, kinds: list[str] | None = None, files_pe
     log = reader.parquet(pattern)
     if kinds is not None:
         log = log.filter(F.col("kind").isin(*kinds))
-    return (log.withWatermark("ts", dedupe_delay).dropDuplicatesWithinWatermark(["seq"])
-            .withColumn("v", J.parse(F.col("body"))))
+    return log.withColumn("v", J.parse(F.col("body")))
+
+
+def outer_types_ok(kind: str) -> Column:
+    """True when the body's own fields have their JSON types, whatever its lines hold.
+
+    For requests typed by :func:`typed_requests` with ``with_kinds``.
+    """
+    ok = F.lit(True)
+    for name, code in KINDS[kind].items():
+        if code != "json":
+            ok = ok & J.type_ok(F.col(f"k_{name}"), "array" if code in ("cart", "items") else code)
+    return F.coalesce(ok, F.lit(True))
 
 
 def _elements_ok(arr: Column, fields: dict[str, str]) -> Column:
@@ -127,24 +137,6 @@ def ingest_status(log: DataFrame) -> DataFrame:
             .withColumn("status", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("reject"))))
 
 
-def body_field(v: Column, name: str, code: str) -> Column:
-    """A typed body field: NULL when absent, null, or of the wrong type."""
-    if code == "int":
-        return J.get_long(v, name)
-    if code == "num":
-        return J.get_decimal(v, name)
-    if code == "str":
-        return J.get_string(v, name)
-    if code == "bool":
-        return J.get_bool(v, name)
-    if code == "json":
-        k = J.kind_of(v, name)
-        return F.when(k == "STRING", J.get_string(v, name)).when(k.isNotNull() & (k != "VOID"), J.raw_json(v, name))
-    if code in ("cart", "items"):
-        return F.when(J.kind_of(v, name).startswith("ARRAY<"), F.try_variant_get(v, f"$.{name}", SQL_TYPES[code]))
-    raise ValueError(code)
-
-
 def _typed_value(f: Column, k: Column, code: str) -> Column:
     """The typed value of one extracted field ``f`` (a VARIANT) whose JSON type is ``k``."""
     if code == "int":

@@ -69,6 +69,8 @@ def process_batch(t: Tables, requests: DataFrame, out: str, batch_id: int) -> No
     for name, df in outputs.items():
         df = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         df.write.mode("overwrite").parquet(f"{here}/{name}")
+    rejected = spark.read.parquet(f"{here}/results").filter("status = 'rejected'").select("seq", "reason", "batch_id")
+    rejected.join(todo, "seq").write.mode("overwrite").parquet(f"{here}/rejects")
     spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{out}/commits")
 
 

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 
+from pyspark.sql import functions as F
+
 from shoptally.plans import stock
+from shoptally.sources.requests import request_stream
 from shoptally.sources.tables import load_tables
+from shoptally.streaming import stock_ledger
+from tests.builders import tables, utc
 from tests.conftest import data_dir
 from tests.models.serial_stock import run as serial_stock
 
@@ -42,3 +48,45 @@ def test_thresholds(spark):
     inv = {(r["variant_id"], r["branch_id"]): r["low_stock_threshold"] for r in inventory.collect()}
     for r in applied:
         assert inv[(r["variant_id"], r["branch_id"])] == r["final_threshold"]
+
+
+OWNER = {"id": 1, "username": "owner", "role_id": 1, "is_active": True}
+
+
+def requests(*rows):
+    """Made-up requests of the owner for the test: (kind, body) in order."""
+    return [{"seq": i, "ts": utc(2025, 3, 1, 10, 0, i), "user_id": 1, "kind": kind, "body": json.dumps(body)}
+            for i, (kind, body) in enumerate(rows, 1)]
+
+
+def test_too_large_a_receipt_is_refused_alone(spark):
+    def receive(**more):
+        return "receive", {"variant_id": 11, "branch_id": 1, **more}
+    t = tables(spark, staff=[OWNER], pos_requests=requests(
+        receive(quantity=3_000_000_000), receive(quantity=2_000_000_000), receive(quantity=2_000_000_000),
+        receive(quantity=1, unit_cost=123_456_789.5), receive(quantity=5, unit_cost=10)))
+    out = stock.apply_stock_requests(t, tempfile.mkdtemp(prefix="stock-"))
+    got = {r["seq"]: (r["reason"], r["qty_after"]) for r in out["results"].collect()}
+    assert got == {1: ("bad_quantity", None), 2: (None, 2_000_000_000), 3: ("bad_quantity", None),
+                   4: ("bad_quantity", None), 5: (None, 2_000_000_005)}
+
+
+def test_thresholds_that_are_no_positive_integers(spark):
+    t = tables(spark, staff=[OWNER], inventory=[{"id": 1, "variant_id": 11, "branch_id": 1, "stock_qty": 2}],
+               pos_requests=requests(*[("threshold", {"variant_id": 11, "branch_id": 1, "threshold": x})
+                                       for x in ("5", 2.5, 0, 3_000_000_000, 7)]))
+    results, _ = stock.threshold_requests(t)
+    assert [r["reason"] for r in results.orderBy("seq").collect()] == ["bad_threshold"] * 4 + [None]
+
+
+def test_a_stream_keeps_requests_of_a_slow_clock(spark):
+    rows = requests(*[("receive", {"variant_id": 11, "branch_id": 1, "quantity": q}) for q in (1, 2, 4)])
+    rows[2]["ts"] = utc(2025, 3, 1, 7)
+    work = tempfile.mkdtemp(prefix="slow-clock-")
+    t = tables(spark, staff=[OWNER], pos_requests=rows)
+    for seq in (1, 2, 2, 3):  # the second request arrives twice
+        t.pos_requests.filter(F.col("seq") == seq).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        events = stock.stock_events(t, request_stream(spark, f"{work}/in", stock.STOCK_KINDS))
+        got = stock_ledger.run_stock_ledger(spark, events, stock.opening_stock(t, with_threshold=True),
+                                            f"{work}/out", f"{work}/checkpoint")
+    assert [(r["stock_qty"], r["last_seq"], r["late_events"]) for r in got.collect()] == [(7, 3, 0)]
