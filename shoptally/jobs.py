@@ -13,8 +13,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.plans import (analytics, catalog, checkout, directory, held, history, lookups, masterdata, quality,
-                             replay, reports, returns, stock)
+from shoptally.plans import (analytics, catalog, checkout, directory, held, history, journal, lookups, masterdata,
+                             quality, replay, reports, returns, stock, stock_flows)
 from shoptally.session import new_run_dir, output_root, stream_dir
 from shoptally.streaming import checkout_stream, daily_revenue, stock_ledger
 from shoptally.sources import requests, sinks
@@ -180,6 +180,38 @@ def heavy_hitter_variants(spark: SparkSession, root: str) -> DataFrame:
     return analytics.heavy_hitter_variants(load_tables(spark, root))
 
 
+def refund_rate_by_branch_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.refund_rate_by_branch_month(load_tables(spark, root))
+
+
+def late_upload_receipts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.late_upload_receipts(load_tables(spark, root))
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.bought_together(load_tables(spark, root))
+
+
+def branch_journal(spark: SparkSession, root: str) -> DataFrame:
+    return journal.branch_journal(load_tables(spark, root))
+
+
+def stock_movement_balance(spark: SparkSession, root: str) -> DataFrame:
+    return stock_flows.stock_movement_balance(load_tables(spark, root))
+
+
+def stock_transfer_flows(spark: SparkSession, root: str) -> DataFrame:
+    return stock_flows.stock_transfer_flows(load_tables(spark, root))
+
+
+def stock_cover_days(spark: SparkSession, root: str) -> DataFrame:
+    return stock_flows.stock_cover_days(load_tables(spark, root), YEAR_END)
+
+
+def staff_dashboards(spark: SparkSession, root: str) -> DataFrame:
+    return directory.staff_dashboards(load_tables(spark, root), YEAR_END)
+
+
 def sales_history(spark: SparkSession, root: str) -> DataFrame:
     return history.sales_history(load_tables(spark, root), limit=500)
 

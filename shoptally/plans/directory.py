@@ -3,9 +3,15 @@ row scoping of receipts by the sales-history policy."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptally.functions import money
+from shoptally.functions.calendar import in_closed, rolling_bounds
+from shoptally.plans.catalog import active_stock, live_variants, threshold
+from shoptally.sources.schemas import SUM_MONEY
 from shoptally.sources.tables import Tables
 
 # The fixed roles of the point-of-sale system, by id.
@@ -96,3 +102,36 @@ def visible_receipts_by_staff(t: Tables) -> DataFrame:
                      F.coalesce("_n", F.lit(0)))
                .otherwise(F.lit(0)))
     return joined.select("staff_id", "role_id", visible.cast("long").alias("visible_receipts"))
+
+
+def staff_dashboards(t: Tables, as_of: datetime, days: int = 30) -> DataFrame:
+    """Per staff member, the report, stock and lookup figures that role and branch let them see.
+
+    Reports: owners see every row, managers their own branch, cashiers nothing.
+    Lookups: owners and managers see every row, cashiers their own branch. What is
+    denied is NULL; someone limited to a branch but without one sees 0.
+    """
+    lo, hi = rolling_bounds(as_of, days)
+    sales = t.receipts.select("branch_id", F.when(in_closed("sale_date", lo, hi), money.amount("total_amount")).alias("revenue"),
+                              F.lit(1).alias("receipt"))
+    rets = t.refunds.filter(in_closed("created_at", lo, hi)).select("branch_id", (-money.amount("refund_amount")).alias("revenue"))
+    stock = (active_stock(t).join(live_variants(t).select("variant_id"), "variant_id", "left_semi")
+             .select("branch_id", F.col("stock_qty").alias("units"), (F.col("stock_qty") <= threshold()).cast("int").alias("low")))
+    # The rollup adds one row for all branches to those of each branch.
+    sums = (sales.unionByName(rets, allowMissingColumns=True).unionByName(stock, allowMissingColumns=True)
+            .rollup("branch_id").agg(F.grouping("branch_id").alias("everything"), money.total("revenue").alias("revenue"),
+                                     *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("units", "low", "receipt")]))
+    figures = F.struct("revenue", "units", "low", "receipt")
+    own = sums.filter("everything = 0 and branch_id is not null").select("branch_id", figures.alias("own"))
+    whole = sums.filter("everything = 1").select(figures.alias("whole"))
+
+    def seen(figure: str, all_rows: list[int], own_branch: list[int]) -> Column:
+        return (F.when(F.col("role_id").isin(all_rows), F.coalesce(f"whole.{figure}", F.lit(0)))
+                .when(F.col("role_id").isin(own_branch), F.coalesce(f"own.{figure}", F.lit(0))))
+
+    reports, lookups = ([OWNER], [MANAGER]), ([OWNER, MANAGER], [CASHIER])
+    return (t.staff.select(F.col("id").alias("staff_id"), "role_id", "branch_id").join(own, "branch_id", "left")
+            .join(F.broadcast(whole), F.lit(True), "left")  # one row
+            .select("staff_id", "role_id", "branch_id", seen("revenue", *reports).cast(SUM_MONEY).alias("revenue_30d"),
+                    seen("units", *reports).alias("stock_units"), seen("low", *reports).alias("low_stock"),
+                    seen("receipt", *lookups).alias("receipts_found"), seen("units", *lookups).alias("lookup_units")))

@@ -56,7 +56,8 @@ SCHEMAS: dict[str, StructType] = {
     "refund_lines": _schema(("id", L), ("return_id", L), ("sale_item_id", L), ("quantity", I),
                             ("unit_price", MONEY), ("unit_cost", MONEY)),
     "pos_requests": _schema(("seq", L), ("ts", T), ("user_id", L), ("kind", S), ("body", S)),
-    # Tables the jobs write.
+    "opening_stock": _schema(("id", L), ("variant_id", L), ("branch_id", L), ("stock_qty", I), ("avg_cost", MONEY)),
+    # Tables the jobs also write.
     "stock_movements": _schema(("id", L), ("variant_id", L), ("branch_id", L), ("movement_type", S),
                                ("quantity", I), ("unit_cost", MONEY), ("reference_id", L),
                                ("note", S), ("created_by", L), ("created_at", T)),
@@ -84,4 +85,5 @@ DEFAULTS: dict[str, dict[str, object]] = {
 }
 
 RETAIL_TABLES = ("branches", "staff", "categories", "discounts", "products", "product_variants",
-                 "inventory", "receipts", "receipt_lines", "refunds", "refund_lines", "pos_requests")
+                 "inventory", "receipts", "receipt_lines", "refunds", "refund_lines", "pos_requests",
+                 "opening_stock", "stock_movements", "stock_transfers")
