@@ -66,11 +66,16 @@ def resolve_barcodes(t: Tables) -> DataFrame:
                     F.col("code").alias("barcode"), "price", "stock_qty"))
 
 
-def _bigrams(text: Column) -> Column:
-    """All two-character substrings of a text (empty for shorter texts)."""
+def _grams(text: Column) -> Column:
+    """The empty text, all characters and all two-character runs of a text (NULL counts as empty)."""
+    text = F.coalesce(text, F.lit(""))
     n = F.length(text)
-    return F.when(n >= 2, F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.substr(text, i, F.lit(2)))) \
-        .otherwise(F.array().cast("array<string>"))
+
+    def runs(size: int) -> Column:
+        return F.when(n >= size, F.transform(F.sequence(F.lit(1), n - (size - 1)), lambda i: F.substr(text, i, F.lit(size)))) \
+            .otherwise(F.array().cast("array<string>"))
+
+    return F.array_distinct(F.concat(F.array(F.lit("")), runs(1), runs(2)))
 
 
 def _like_pattern(q: Column) -> Column:
@@ -79,41 +84,30 @@ def _like_pattern(q: Column) -> Column:
 
 
 def matching_variants(searches: DataFrame, variants: DataFrame) -> DataFrame:
-    """(seq, variant_id) pairs where the variant's name, SKU or barcode contains
-    the search text, ignoring case, with % and _ as wildcards.
-
-    An n-gram index join: a match must contain every two-letter run of the
-    pattern's literal characters, so each search joins, on its rarest such
-    bigram, only the variants holding it, and the pattern test runs on those.
-    Searches with no literal bigram (say ``%a``) are tested against every
-    variant in a nested-loop join, broadcast when Spark estimates them small.
+    """(q, variant_id) for each different search text ``q`` and each variant whose
+    name, SKU or barcode contains it, ignoring case, with % and _ as wildcards.
+
+    An n-gram index join: a match must contain every run of the pattern's
+    literal characters, so each text joins, on its rarest such character or pair
+    of characters, only the variants holding it, and the pattern test runs on
+    those. A text of wildcards alone joins on the empty run, which all hold.
     """
     texts = variants.select("variant_id", F.lower("product_name").alias("t1"), F.lower("sku").alias("t2"),
                             F.lower("barcode").alias("t3"))
-    index = (texts.select("variant_id", F.explode(F.array_distinct(F.concat(
-        _bigrams(F.coalesce("t1", F.lit(""))), _bigrams(F.coalesce("t2", F.lit(""))),
-        _bigrams(F.coalesce("t3", F.lit("")))))).alias("gram")))
+    index = texts.select("*", F.explode(F.array_distinct(F.concat(*[_grams(F.col(c)) for c in ("t1", "t2", "t3")]))).alias("gram"))
     freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
-    lq = F.lower(F.col("q"))
-    grams = (searches.select("seq", F.explode(F.filter(_bigrams(lq), lambda g: ~g.rlike(r"[%_\\]"))).alias("gram"))
-             .join(freq, "gram", "left")
-             .groupBy("seq").agg(F.min_by("gram", F.struct(F.coalesce("_df", F.lit(0)), F.col("gram"))).alias("gram")))
-    pattern = searches.select("seq", _like_pattern(lq).alias("pat"), lq.alias("lit"),
-                              lq.rlike(r"[%_]").alias("wild"))
-    keyed = grams.join(pattern, "seq")
+    asked = searches.select("q").distinct()
+    literal = F.filter(_grams(F.lower("q")), lambda g: ~g.rlike(r"[%_\\]"))
+    keyed = (asked.select("q", F.explode(literal).alias("gram")).join(freq, "gram", "left")
+             .groupBy("q").agg(F.min_by("gram", F.struct(F.coalesce("_df", F.lit(0)), F.col("gram"))).alias("gram"))
+             .withColumn("lit", F.lower("q")).withColumn("pat", _like_pattern(F.col("lit")))
+             .withColumn("wild", F.col("lit").rlike(r"[%_]")))
 
     def found(text: str):
         # Texts without wildcards need no pattern: a plain substring test.
         return F.coalesce(F.when(F.col("wild"), F.like(F.col(text), F.col("pat")))
                           .otherwise(F.col(text).contains(F.col("lit"))), F.lit(False))
-    hit = found("t1") | found("t2") | found("t3")
-    indexed = (keyed.join(index, "gram").join(texts, "variant_id")
-               .filter(hit).select("seq", "variant_id"))
-    unkeyed = pattern.join(grams.select("seq"), "seq", "left_anti")
-    # Spark plans this non-equi join as a broadcast nested loop when the
-    # searches without a literal bigram are small by its size estimate.
-    scanned = texts.join(unkeyed, hit).select("seq", "variant_id")
-    return indexed.unionByName(scanned)
+    return keyed.join(index, "gram").filter(found("t1") | found("t2") | found("t3")).select("q", "variant_id")
 
 
 def search_products(t: Tables, limit: int = SEARCH_LIMIT) -> DataFrame:
@@ -124,33 +118,34 @@ def search_products(t: Tables, limit: int = SEARCH_LIMIT) -> DataFrame:
     without, each active stock row anywhere does, and an unstocked variant
     appears once. Ranked by product name, variant id and stock row id (NULLs
     first), ``rank`` 1..limit.
+
+    Tills repeat their searches, so each different text and branch is answered
+    once and the answer is joined to its requests.
     """
     reqs = (typed_requests(request_log(t, ["search"]), "search")
             .join(acting_users(t), "user_id", "left")
-            .select("seq", F.col("b_q").alias("q"), lookup_branch(F.col("b_branch_id")).alias("at")))
-    valid = reqs.filter(F.col("q").isNotNull() & (F.length(trim_space(F.col("q"))) >= 2))
+            .select("seq", F.lower("b_q").alias("q"), lookup_branch(F.col("b_branch_id")).alias("at"))
+            .filter(F.length(trim_space(F.col("q"))) >= 2))
     live = live_variants(t)
-    hits = matching_variants(valid.select("seq", "q"), live).join(valid.select("seq", "at"), "seq")
     stock = active_stock(t).select(F.col("id").alias("inventory_id"), "variant_id", "branch_id", "stock_qty")
-    totals = stock.groupBy("variant_id").agg(F.sum(F.coalesce("stock_qty", F.lit(0))).alias("total_stock"))
-    # Rows rank by product name and variant first, so only a search's first `limit`
+    # Rows rank by product name and variant first, so only a question's first `limit`
     # variants that yield a row can reach its first `limit` rows: cut there before
     # pairing variants with their stock rows.
-    stocked = stock.select("variant_id", F.col("branch_id").alias("at")).distinct()
-    here_ok = hits.filter(F.col("at").isNotNull()).join(stocked, ["variant_id", "at"], "left_semi")
-    cand = here_ok.unionByName(hits.filter(F.col("at").isNull())).join(
-        live.select("variant_id", "product_name"), "variant_id")
-    first = top_k_per_group(cand, ["seq"], [F.asc("product_name"), F.asc("variant_id")], limit, "_vr").select("seq", "variant_id", "at")
-    here = (first.filter(F.col("at").isNotNull())
-            .join(stock, (first["variant_id"] == stock["variant_id"]) & (first["at"] == stock["branch_id"]))
-            .select("seq", first["variant_id"], "inventory_id", "stock_qty"))
-    anywhere = (first.filter(F.col("at").isNull()).join(stock, "variant_id", "left")
-                .select("seq", "variant_id", "inventory_id", "stock_qty"))
-    rows = (here.unionByName(anywhere).join(live, "variant_id").join(totals, "variant_id", "left"))
-    ranked = top_k_per_group(rows, ["seq"], [F.asc("product_name"), F.asc("variant_id"),
-                                             F.asc_nulls_first("inventory_id")], limit)
-    return ranked.select("seq", F.col("rank").cast("int"), "product_id", F.col("product_name").alias("name"),
-                         "variant_id", "sku", "barcode", "price",
-                         F.coalesce("stock_qty", F.lit(0)).cast("int").alias("stock_qty"),
-                         F.coalesce("total_stock", F.lit(0)).cast("long").alias("total_stock"),
-                         F.col("inventory_id").isNotNull().alias("is_active_here"))
+    stocked = stock.select("variant_id", F.col("branch_id").alias("at"), F.lit(True).alias("_here")).distinct()
+    cand = (matching_variants(reqs, live).join(reqs.select("q", "at").distinct(), "q")
+            .join(stocked, ["variant_id", "at"], "left").filter(F.col("at").isNull() | F.col("_here"))
+            .join(live.select("variant_id", "product_name"), "variant_id"))
+    by_name = [F.asc("product_name"), F.asc("variant_id")]
+    first = top_k_per_group(cand, ["q", "at"], by_name, limit, "_vr").select("q", "at", F.col("variant_id").alias("_v"))
+    totals = stock.groupBy("variant_id").agg(F.sum(F.coalesce("stock_qty", F.lit(0))).alias("total_stock"))
+    rows = (first.join(stock, (F.col("_v") == F.col("variant_id")) & (F.col("at").isNull() | (F.col("at") == F.col("branch_id"))), "left")
+            .select("q", "at", F.col("_v").alias("variant_id"), "inventory_id", "stock_qty")
+            .join(live, "variant_id").join(totals, "variant_id", "left"))
+    ranked = top_k_per_group(rows, ["q", "at"], [*by_name, F.asc_nulls_first("inventory_id")], limit)
+    answers = ranked.withColumnsRenamed({"q": "_q", "at": "_at"})
+    return (reqs.join(answers, (F.col("q") == F.col("_q")) & F.col("at").eqNullSafe(F.col("_at")))
+            .select("seq", F.col("rank").cast("int"), "product_id", F.col("product_name").alias("name"),
+                    "variant_id", "sku", "barcode", "price",
+                    F.coalesce("stock_qty", F.lit(0)).cast("int").alias("stock_qty"),
+                    F.coalesce("total_stock", F.lit(0)).cast("long").alias("total_stock"),
+                    F.col("inventory_id").isNotNull().alias("is_active_here")))

@@ -25,7 +25,7 @@ SEARCHES = [(1, "kurta"), (2, "KURTA"), (3, "sk-"), (4, "%ket"), (5, "l_nen"), (
 def test_index_join_equals_brute_force(spark):
     v = spark.createDataFrame(VARIANTS, "variant_id long, product_name string, sku string, barcode string")
     s = spark.createDataFrame(SEARCHES, "seq long, q string")
-    got = {(r["seq"], r["variant_id"]) for r in matching_variants(s, v).collect()}
+    got = {(r["seq"], r["variant_id"]) for r in matching_variants(s, v).join(s, "q").collect()}
     want = {(seq, vid) for seq, q in SEARCHES for vid, name, sku, bc in VARIANTS
             if like_contains(name, q) or like_contains(sku, q) or like_contains(bc, q)}
     assert got == want
