@@ -266,10 +266,8 @@ def stock_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def threshold_requests(spark: SparkSession, root: str) -> DataFrame:
     """Apply threshold changes, write the new inventory snapshot, return one row per request."""
-    run = new_run_dir(spark, "threshold_requests")
     results, inventory = stock.threshold_requests(load_tables(spark, root))
-    inventory.write.parquet(f"{run}/inventory")
-    return results
+    return _persist(spark, "threshold_requests", results, inventory=inventory)
 
 
 def checkout_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -300,10 +298,8 @@ def return_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def held_cart_requests(spark: SparkSession, root: str) -> DataFrame:
     """Park, resume and discard carts (cashiers only); write the parked-cart table."""
-    run = new_run_dir(spark, "held_cart_requests")
     results, parked = held.held_cart_requests(load_tables(spark, root))
-    parked.drop("item_count").write.parquet(f"{run}/held_sales")
-    return results
+    return _persist(spark, "held_cart_requests", results, held_sales=parked.drop("item_count"))
 
 
 def held_carts_list(spark: SparkSession, root: str) -> DataFrame:
