@@ -6,11 +6,14 @@ columns are never exposed here: receipts and return lookups carry prices only.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
-from shoptally.functions.text import display_name
+from shoptally.functions.calendar import DEFAULT_TZ, day_bounds, in_half_open
+from shoptally.functions.text import WHITE_SPACE, display_name
 from shoptally.operators.topk import top_k_per_group
 from shoptally.sources.tables import Tables
 
@@ -37,11 +40,24 @@ def line_counts(t: Tables, receipt_ids: DataFrame) -> DataFrame:
             .groupBy("sale_id").agg(F.count_distinct("id").alias("item_count")))
 
 
-def sales_history(t: Tables, limit: int = 500) -> DataFrame:
+def of_branch_and_days(df: DataFrame, at: str, branch_id: int | None = None, on: date | None = None,
+                       start: date | None = None, end: date | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Rows of one branch, of one local date and of an inclusive range of local dates
+    (open at either end), as far as given. Dates become bounds on the instant ``at``."""
+    if branch_id is not None:
+        df = df.filter(F.col("branch_id") == branch_id)
+    for first, last in ((on, on), (start, end)):
+        if first or last:
+            df = df.filter(in_half_open(at, *day_bounds(first or date(1900, 1, 1), last or date(9000, 1, 1), tz)))
+    return df
+
+
+def sales_history(t: Tables, limit: int = 500, branch_id: int | None = None, on: date | None = None,
+                  start: date | None = None, end: date | None = None) -> DataFrame:
     """Each branch's newest receipts (NULL dates last, ties by id) with branch and
-    cashier names and line counts; rank 1 is the newest."""
+    cashier names and line counts; rank 1 is the newest of the branch and days asked for."""
     limit = max(limit, 1)
-    r = t.receipts.filter(F.col("branch_id").isNotNull())
+    r = of_branch_and_days(t.receipts, "sale_date", branch_id, on, start, end).filter(F.col("branch_id").isNotNull())
     top = top_k_per_group(r, ["branch_id"], [F.desc_nulls_last("sale_date"), F.desc("id")], limit)
     counts = line_counts(t, top.select("id"))
     return (top.join(branch_names(t), "branch_id", "left")
@@ -115,10 +131,21 @@ def search_receipts(t: Tables, q: str, limit: int = 20) -> DataFrame:
             .select("id", "receipt_number", "sale_date", "total_amount", "branch_name"))
 
 
-def return_history(t: Tables, limit: int = 1000) -> DataFrame:
-    """Each branch's newest refunds with the original receipt number, names and line counts."""
+def return_history(t: Tables, limit: int = 1000, branch_id: int | None = None, on: date | None = None,
+                   start: date | None = None, end: date | None = None, text: str | None = None) -> DataFrame:
+    """Each branch's newest refunds with the original receipt number, names and line counts.
+
+    Optional filters: branch, local days, and a text found in the return's or the
+    original receipt's number, trimmed and ignoring case.
+    """
     limit = max(limit, 1)
-    top = top_k_per_group(t.refunds, ["branch_id"], [F.desc_nulls_last("created_at"), F.desc("id")], limit)
+    refunds = of_branch_and_days(t.refunds, "created_at", branch_id, on, start, end)
+    wanted = (text or "").strip(WHITE_SPACE).lower()
+    if wanted:
+        numbers = t.receipts.select(F.col("id").alias("original_sale_id"), F.col("receipt_number").alias("_number"))
+        refunds = (refunds.join(numbers, "original_sale_id", "left")
+                   .filter(F.lower("return_number").contains(wanted) | F.lower("_number").contains(wanted)).drop("_number"))
+    top = top_k_per_group(refunds, ["branch_id"], [F.desc_nulls_last("created_at"), F.desc("id")], limit)
     counts = (t.refund_lines.join(top.select(F.col("id").alias("return_id")), "return_id", "left_semi")
               .groupBy("return_id").agg(F.count(F.lit(1)).alias("item_count")))
     orig = t.receipts.select(F.col("id").alias("original_sale_id"), F.col("receipt_number").alias("original_receipt_number"))

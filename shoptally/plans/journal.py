@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.functions import money
-from shoptally.functions.calendar import DEFAULT_TZ, day_bounds, in_half_open, local_day
+from shoptally.functions.calendar import DEFAULT_TZ, local_day
 from shoptally.functions.text import WHITE_SPACE
-from shoptally.plans.history import staff_names
+from shoptally.plans.history import of_branch_and_days, staff_names
 from shoptally.sources.schemas import MONEY, SUM_MONEY
 from shoptally.sources.tables import Tables
 
@@ -26,14 +26,7 @@ def branch_journal(t: Tables, branch_id: int | None = None, on: date | None = No
     they are applied to the scans.
     """
     def chosen(df: DataFrame, at: str) -> DataFrame:
-        df = df.filter(F.col(at).isNotNull())
-        if branch_id is not None:
-            df = df.filter(F.col("branch_id") == branch_id)
-        for first, last in ((on, on), (start, end)):
-            if first or last:
-                lo, hi = day_bounds(first or date(1900, 1, 1), last or date(9000, 1, 1), tz)
-                df = df.filter(in_half_open(at, lo, hi))
-        return df
+        return of_branch_and_days(df.filter(F.col(at).isNotNull()), at, branch_id, on, start, end, tz)
 
     sales = chosen(t.receipts, "sale_date").select(
         F.lit("sale").alias("kind"), F.col("id").alias("document_id"), "branch_id", F.col("sale_date").alias("at"),

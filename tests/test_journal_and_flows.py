@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from shoptally.plans import analytics, directory, journal, stock_flows
+from shoptally.plans import analytics, directory, history, journal, stock_flows
 from tests.builders import money, tables, utc
 
 
@@ -35,6 +35,20 @@ def test_filters_choose_entries_without_renumbering(spark):
     assert entries(branch_id=2, on=date(2025, 3, 1)) == []
 
 
+def test_histories_take_branch_days_and_text(spark):
+    t = _day(spark)
+
+    def ids(df):
+        return [r.id for r in df.orderBy("branch_id", "rank").collect()]
+
+    assert ids(history.sales_history(t)) == [2, 1, 3]
+    assert ids(history.sales_history(t, branch_id=1, limit=1)) == [2]
+    assert ids(history.sales_history(t, on=date(2025, 3, 2))) == [3]
+    assert ids(history.return_history(t, text=" tg-000001", start=date(2025, 3, 1), end=date(2025, 3, 1))) == [9]
+    assert ids(history.return_history(t, text="KD-")) == []
+    assert ids(history.return_history(t, end=date(2025, 2, 28))) == []
+
+
 def test_late_uploads_are_found_across_blocks(spark):
     rows = [{"id": 10 * i, "branch_id": 1, "total_amount": money(1), "sale_date": utc(2025, 3, 1, 4, i)} for i in range(1, 9)]
     rows[4]["sale_date"] = utc(2025, 3, 1, 3)  # 64 minutes before its neighbour
