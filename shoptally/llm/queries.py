@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.llm import bpe, exact, mixing, near, quality, secret_scan, sharding, site_lines, token_files
+from shoptally.llm import (bpe, exact, main_text, mixing, near, quality, ranked_search, secret_scan, sharding, site_lines,
+                           token_files)
 
 
 def tokenizer_file(name: str) -> str:
@@ -52,3 +53,11 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_tokens(spark: SparkSession, root: str) -> DataFrame:
     return bpe.token_digests(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def article_texts(spark: SparkSession, root: str) -> DataFrame:
+    return main_text.main_texts(table(spark, root, "pages"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    return ranked_search.ranked_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
