@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on: instants are stored in UTC, adaptive
 # execution re-plans joins and skewed partitions from runtime sizes.
@@ -65,3 +65,13 @@ def stream_dir(spark: SparkSession, job: str) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, so no run overwrites a path being read."""
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared checkpoint folder and read it back.
+
+    It is computed once however often it is read, and losing an executor repeats none of it.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
