@@ -14,7 +14,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.plans import (analytics, catalog, checkout, directory, held, history, journal, lookups, masterdata,
-                             quality, replay, reports, returns, stock, stock_flows)
+                             quality, replay, reports, request_run, returns, stock, stock_flows)
 from shoptally.session import new_run_dir, output_root, stream_dir
 from shoptally.streaming import checkout_stream, daily_revenue, stock_ledger
 from shoptally.sources import requests, sinks
@@ -296,6 +296,21 @@ def return_requests(spark: SparkSession, root: str) -> DataFrame:
     return written
 
 
+def process_request_log(spark: SparkSession, root: str) -> DataFrame:
+    """Apply checkouts, returns, deliveries, counts and transfers together, in order,
+    against one stock; write all new rows, the closing inventory and rejects; return
+    one row per request. Fails if movements and stock do not balance."""
+    run = new_run_dir(spark, "process_request_log")
+    t = load_tables(spark, root)
+    out = request_run.process_requests(t, f"{run}/_staged")
+    written = _persist(spark, "process_request_log", out.pop("results"), **out)
+    closing = stock.opening_stock(t.with_tables(inventory=out["inventory"]))
+    differences = request_run.stock_differences(stock.opening_stock(t), out["stock_movements"], closing)
+    if not differences.isEmpty():
+        raise ValueError(f"stock movements do not balance: {differences.take(5)}")
+    return written
+
+
 def held_cart_requests(spark: SparkSession, root: str) -> DataFrame:
     """Park, resume and discard carts (cashiers only); write the parked-cart table."""
     results, parked = held.held_cart_requests(load_tables(spark, root))

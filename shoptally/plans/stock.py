@@ -186,21 +186,24 @@ def merge_inventory(inventory: DataFrame, closes: DataFrame) -> DataFrame:
     """Write closing (variant, branch) states onto the inventory snapshot.
 
     The highest-id row of a pair takes the new quantity and cost and becomes
-    active; other rows are unchanged. Pairs with no row get a new row, with
-    ids after the current maximum in order of ``first_seq``.
+    active, unless ``closes`` has a column ``wakes`` that is false; other rows are
+    unchanged. Pairs with no row get a new row, with ids after the current maximum
+    in order of ``last_seq``.
     """
+    if "wakes" not in closes.columns:
+        closes = closes.withColumn("wakes", F.lit(True))
     keyed = inventory.filter(F.col("variant_id").isNotNull() & F.col("branch_id").isNotNull())
     top = keyed.groupBy("variant_id", "branch_id").agg(F.max("id").alias("_top"))
     c = closes.join(top, ["variant_id", "branch_id"], "left")
-    upd = c.filter(F.col("_top").isNotNull()).select(F.col("_top").alias("id"), "new_qty", "new_cost")
+    upd = c.filter(F.col("_top").isNotNull()).select(F.col("_top").alias("id"), "new_qty", "new_cost", "wakes")
     merged = (inventory.join(upd, "id", "left")
               .select("id", "variant_id", "branch_id",
                       F.when(F.col("new_qty").isNotNull(), F.col("new_qty")).otherwise(F.col("stock_qty")).alias("stock_qty"),
                       "low_stock_threshold",
                       F.when(F.col("new_qty").isNotNull(), F.col("new_cost")).otherwise(F.col("avg_cost")).alias("avg_cost"),
-                      F.when(F.col("new_qty").isNotNull(), F.lit(True)).otherwise(F.col("is_active")).alias("is_active")))
+                      F.when(F.col("wakes"), F.lit(True)).otherwise(F.col("is_active")).alias("is_active")))
     start = inventory.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_m"))
-    fresh = number_rows(c.filter(F.col("_top").isNull()), ["last_seq", "branch_id"], 0, "new_index")
+    fresh = number_rows(c.filter(F.col("_top").isNull()), ["last_seq", "variant_id", "branch_id"], 0, "new_index")
     new_rows = (fresh.crossJoin(F.broadcast(start))
                 .select((F.col("_m") + F.col("new_index")).alias("id"), "variant_id", "branch_id",
                         F.col("new_qty").alias("stock_qty"), F.lit(5).alias("low_stock_threshold"),
