@@ -9,11 +9,11 @@ range covers local days 2025-01-01 to 2025-06-30. Call the functions in
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.plans import (analytics, catalog, checkout, directory, held, history, journal, lookups, masterdata,
+from shoptally.plans import (analytics, catalog, checkout, directory, forecast, held, history, journal, lookups, masterdata,
                              quality, replay, reports, request_run, returns, stock, stock_flows)
 from shoptally.session import new_run_dir, output_root, stream_dir
 from shoptally.streaming import checkout_stream, daily_revenue, stock_ledger
@@ -296,6 +296,16 @@ def return_requests(spark: SparkSession, root: str) -> DataFrame:
     return written
 
 
+def branch_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts per branch and day for the last four weeks of the year, forecast from what came before,
+    beside the actual ones; also write the forecast for the four weeks that follow."""
+    t = load_tables(spark, root)
+    year_end = date(2025, 12, 31)
+    coming = forecast.forecast_receipts(forecast.daily_receipts(t), year_end + timedelta(days=1))
+    coming.write.parquet(f"{new_run_dir(spark, 'branch_sales_forecast')}/coming")
+    return forecast.branch_sales_forecast(t, year_end - timedelta(days=27))
+
+
 def process_request_log(spark: SparkSession, root: str) -> DataFrame:
     """Apply checkouts, returns, deliveries, counts and transfers together, in order,
     against one stock; write all new rows, the closing inventory and rejects; return
