@@ -13,8 +13,8 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.plans import (analytics, catalog, checkout, directory, forecast, held, history, journal, lookups, masterdata,
-                             quality, replay, reports, request_run, returns, stock, stock_flows)
+from shoptally.plans import (access, analytics, catalog, checkout, directory, forecast, held, history, journal, lookups,
+                             masterdata, merging, quality, replay, reports, request_run, returns, stock, stock_flows)
 from shoptally.session import new_run_dir, output_root, stream_dir
 from shoptally.streaming import checkout_stream, daily_revenue, stock_ledger
 from shoptally.sources import requests, sinks
@@ -431,6 +431,17 @@ def merge_duplicate_categories(spark: SparkSession, root: str) -> DataFrame:
     return _persist(spark, "merge_duplicate_categories", out.pop("results"), **out)
 
 
+def merge_duplicate_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Merge duplicate categories, products and variants; write the catalog and the
+    referring tables; return one row per row merged away."""
+    out = merging.merge_duplicate_catalog(load_tables(spark, root))
+    return _persist(spark, "merge_duplicate_catalog", out.pop("results"), **out)
+
+
+def access_review(spark: SparkSession, root: str) -> DataFrame:
+    return access.access_review(load_tables(spark, root))
+
+
 def key_violations(spark: SparkSession, root: str) -> DataFrame:
     return quality.key_violations(load_tables(spark, root))
 
