@@ -12,6 +12,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -21,10 +22,12 @@ from shoptally.llm.plain_text import html_to_text
 
 RESPONSE = "record_id string, target_uri string, date string, block binary, block_digest string, payload_digest string"
 RECORD = ("struct<record_type:string,record_id:string,refers_to:string,content_type:string,block_digest:string,"
-          "content_length:long,block:string>")
+          "content_length:long,block:string,source_payload_digest:string>")
+FIELDS = ("record_type", "record_id", "refers_to", "content_type", "block_digest", "content_length", "block")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LINK = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", re.I)
+_TITLE = re.compile(r"<title\b[^<>]*>", re.I)
+_TITLE_END = re.compile(r"</title\s*>", re.I)
+_LINK = re.compile(r"""<a\s[^<>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", re.I)
 _NAMES = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard's name space for URLs
 
 
@@ -39,6 +42,42 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, _, value in (line.partition(":") for line in lines)], payload
 
 
+def plain_payload(headers: list[tuple[str, str]], payload: bytes) -> bytes:
+    """The payload without chunks and compression; as it is where it does not hold what its headers say."""
+    coding = {name.lower(): value.lower() for name, value in headers}
+    if "chunked" in coding.get("transfer-encoding", ""):
+        parts, at = [], 0
+        while (line_end := payload.find(b"\r\n", at)) >= 0:
+            try:
+                size = int(payload[at:line_end].split(b";")[0], 16)
+            except ValueError:
+                break
+            parts.append(payload[line_end + 2 : line_end + 2 + size])
+            at = line_end + 4 + size
+            if size <= 0:
+                break
+        # Archives often store a payload whose chunks were already joined.
+        payload = b"".join(parts) or payload
+    if coding.get("content-encoding", "") in ("gzip", "x-gzip", "deflate"):
+        for window in (47, -15):  # with a gzip or zlib header, or bare
+            try:
+                return zlib.decompressobj(window).decompress(payload)
+            except zlib.error:
+                continue
+    return payload
+
+
+def page_title(page: str) -> str | None:
+    opened = _TITLE.search(page)
+    closed = opened and _TITLE_END.search(page, opened.end())
+    return " ".join(html.unescape(page[opened.end() : closed.start()]).split()) if closed else None
+
+
+def one_line(value: str) -> str:
+    """A line end inside a field would begin a new one."""
+    return value.replace("\r", "%0D").replace("\n", "%0A")
+
+
 def decode_page(content_type: str, payload: bytes) -> str:
     """The page as text, by the charset of its header or, failing that, of its first kilobyte."""
     for source in (content_type.encode("latin-1", "replace"), payload[:1024]):
@@ -60,21 +99,22 @@ def derive_records(record_id: str | None, target: str | None, block: bytes | Non
     if "html" not in content_type.lower():
         page, text = "", ""
     else:
-        page = decode_page(content_type, payload)
+        page = decode_page(content_type, plain_payload(headers, payload))
         text = html_to_text(page)
+    payload_digest = payload_digest or sha1(payload)
     fields = [("source-status", status), *((f"source-header", f"{n}: {v}") for n, v in headers),
-              ("source-block-digest", block_digest or sha1(block)), ("source-payload-digest", payload_digest or sha1(payload))]
-    if title := _TITLE.search(page):
-        fields.append(("title", " ".join(html.unescape(title[1]).split())))
+              ("source-block-digest", block_digest or sha1(block)), ("source-payload-digest", payload_digest)]
+    if (title := page_title(page)) is not None:
+        fields.append(("title", title))
     fields += [("outlink", html.unescape(link)) for link in dict.fromkeys(_LINK.findall(page))]
-    made = [("metadata", "application/warc-fields", "".join(f"{n}: {v}\r\n" for n, v in fields))]
+    made = [("metadata", "application/warc-fields", "".join(f"{n}: {one_line(v)}\r\n" for n, v in fields))]
     if text:
         made.append(("conversion", "text/plain; charset=utf-8", text))
     out = []
     for kind, mime, content in made:
         data = content.encode("utf-8", "replace")
         name = f"<urn:uuid:{uuid.uuid5(_NAMES, f'{kind} {record_id} {target}')}>"
-        out.append((kind, name, record_id, mime, sha1(data), len(data), content))
+        out.append((kind, name, record_id, mime, sha1(data), len(data), content, payload_digest))
     return out
 
 
@@ -82,7 +122,8 @@ def derivatives(responses: DataFrame) -> DataFrame:
     """One row per derived record, with its source's target_uri, date and digests.
 
     ``responses`` has the columns of ``RESPONSE``; ``block`` is the HTTP message.
-    Digests that a response lacks are computed. A response without block yields
+    Digests that a response lacks are computed from its bytes as stored; text and links
+    come from the payload without chunks and compression. A response without block yields
     nothing, one that is no HTML or has no text yields metadata only. Ids depend on
     the source's id and target alone, so a second run gives the same records.
     """
@@ -91,8 +132,8 @@ def derivatives(responses: DataFrame) -> DataFrame:
         return pd.Series([derive_records(*row) for row in zip(ids, targets, blocks, digests, payloads)], dtype=object)
 
     made = F.pandas_udf(derive, f"array<{RECORD}>")("record_id", "target_uri", "block", "block_digest", "payload_digest")
-    return (responses.select("target_uri", "date", F.col("payload_digest").alias("source_payload_digest"), F.explode(made).alias("made"))
-            .select("made.*", "target_uri", "date", "source_payload_digest"))
+    return (responses.select("target_uri", "date", F.explode(made).alias("made"))
+            .select(*[f"made.{c}" for c in FIELDS], "target_uri", "date", "made.source_payload_digest"))
 
 
 def record_text() -> Column:

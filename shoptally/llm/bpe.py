@@ -20,6 +20,9 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # letter or digit, so a text can be cut there without changing its tokens.
 _SAFE_CUT = regex.compile(r"(?<=[\p{L}\p{N}])(?=[ \n])")
 PART_CHARS = 1 << 17
+# The pattern's look-ahead overflows the library's stack on white space longer than some 100,000 characters.
+LONG_SPACE = 50_000
+_LONG_SPACE = regex.compile(rf"\p{{White_Space}}{{{LONG_SPACE},}}+")
 
 
 def read_ranks(spark, path: str) -> dict[bytes, int]:
@@ -42,7 +45,14 @@ def safe_parts(text: str, size: int = PART_CHARS):
 
 def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     """Token ids of a whole text; strings of special tokens are ordinary text."""
-    parts = [encoding.encode_ordinary(part) for part in safe_parts(text)]
+    parts, start = [], 0
+    for run in _LONG_SPACE.finditer(text) if len(text) >= LONG_SPACE else ():
+        # The run is one match of the pattern, but for its last character if more text follows.
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_ordinary(part) for part in safe_parts(text[start : run.start()])]
+        parts.append(encoding._encode_single_piece(text[run.start() : end]))
+        start = end
+    parts += [encoding.encode_ordinary(part) for part in safe_parts(text[start:])]
     return np.array([i for part in parts for i in part] if len(parts) > 1 else parts[0], "<u4")
 
 

@@ -35,8 +35,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
     Texts are equal when they match after all ASCII white space is deleted; a null
     text is empty, and all empty texts are equal. The row with the most characters,
-    then the smallest doc_id, stays. A row without doc_id stays only if no row of
-    its text has one; rows that repeat a doc_id share its verdict.
+    then the smallest doc_id, stays; of equally long ones, a row without doc_id stays
+    only if none has one. Rows that repeat a doc_id share its verdict.
     """
     prints, repeated = _fingerprints(docs)
     marked = prints.withColumn("_possible", repeated.might_contain(F.col("_key")))

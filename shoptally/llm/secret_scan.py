@@ -99,8 +99,21 @@ def candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]]) -> Da
             .filter(F.col("count") == F.col("needed")).groupBy("doc_id").agg(F.collect_set("kind").alias("kinds")))
 
 
+MATCHES_A_PART = 500
+
+
+def _once(value: Column, then) -> Column:
+    """``then(value)`` with ``value`` computed once, however often it is named there."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
 def _spans(text: Column, order: int, rule: Rule) -> Column:
-    """Start, rule number and end of each match. The text between matches gives their places."""
+    """Start, rule number and end of each match. The text between matches gives their places.
+
+    Places are summed up in parts of a few hundred matches, each from 0 and then moved
+    by the length of the parts before it, so that work does not grow with the square
+    of the number of matches.
+    """
     pattern = F.lit(rule.pattern)
     cut = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
                        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
@@ -114,7 +127,19 @@ def _spans(text: Column, order: int, rule: Rule) -> Column:
                         .otherwise(state["spans"]).alias("spans"))
 
     none = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
-    return F.aggregate(cut, none, add, lambda state: state["spans"])
+
+    def parts(matches: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(MATCHES_A_PART))
+        return F.transform(starts, lambda i: F.aggregate(F.slice(matches, i, MATCHES_A_PART), none, add))
+
+    def joined(summed: Column) -> Column:
+        ends = F.aggregate(summed, F.array(F.lit(0)), lambda ends, part: F.concat(ends, F.array(F.element_at(ends, -1) + part["at"])))
+        moved = F.transform(F.arrays_zip(summed.alias("part"), F.slice(ends, 1, F.size(summed)).alias("by")), lambda p: F.transform(
+            p["part"]["spans"], lambda s: F.struct((s["start"] + p["by"]).alias("start"), s["rule"].alias("rule"),
+                                                   (s["end"] + p["by"]).alias("end"))))
+        return F.flatten(moved)
+
+    return _once(_once(cut, parts), joined)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -15,7 +15,7 @@ from shoptally.llm.staging import staged
 
 MAX_RATIO = 0.1
 LARGE_HOSTS = 1_000  # hosts with this fraction of all pages; there are no more than so many
-MIN_PAGES = 5  # a line on fewer pages is no boilerplate, however small the site
+MIN_PAGES = 2  # a line on one page alone repeats nothing, however small the site
 
 
 def drop_site_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:

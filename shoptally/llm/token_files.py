@@ -56,7 +56,8 @@ class WordEncoder:
             # Nothing to normalise or split: the word goes to the vocabulary as it is.
             piece = word if word.isascii() else "".join(self.letters[b] for b in word.encode("utf-8"))
             return np.array([t.id for t in self.tokenizer.model.tokenize(piece)], np.int32)
-        if word[-1:] in (",", ".") and word[-2:-1].isalpha():
+        if word[-1:] in (",", ".") and unicodedata.normalize("NFC", word[-2:-1].lower())[-1:].isalpha():
+            # A letter that the tokenizer turns into one with a combining mark would join the punctuation.
             return np.concatenate((self.ids_of(word[:-1]), self.ids_of(word[-1])))
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.int32)
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import glob
 import gzip
 import os
+import random
+import time
+from collections import Counter
 
 import pytest
 
@@ -44,6 +47,32 @@ def test_records_refer_to_their_source(records):
     assert "source-block-digest: sha1:BLOCK" in got["<urn:2>", "metadata"]["block"]
 
 
+def derive(headers, payload):
+    block = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{}\r\n".format("".join(h + "\r\n" for h in headers)).encode() + payload
+    return {r[0]: r[6] for r in archive.derive_records("<urn:1>", "http://a/", block, None, None)}
+
+
+def test_coded_payloads():
+    page = b"<p>One</p><p>two</p>"
+    packed = gzip.compress(page)
+    chunks = b"%x;x=1\r\n%s\r\n3\r\n%s\r\n0\r\n\r\n" % (len(packed) - 3, packed[:-3], packed[-3:])
+    for headers, payload in ((["Content-Encoding: gzip"], packed), (["Content-Encoding: gzip", "Transfer-Encoding: chunked"], chunks),
+                             (["Content-Encoding: gzip"], page), (["Transfer-Encoding: chunked"], page)):
+        assert derive(headers, payload)["conversion"] == "One\ntwo"
+
+
+def test_a_link_cannot_add_fields():
+    facts = derive([], b"<title>a\r\nb</title><a href='/x&#13;&#10;source-status: 999'>x</a>")["metadata"].split("\r\n")
+    assert "title: a b" in facts and not any(f.startswith("source-status: 999") for f in facts)
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a href=", "<title>", "<title", "<script ", "</p", "<!-- "])
+def test_odd_pages_take_linear_time(piece):
+    start = time.monotonic()
+    derive([], piece.encode() * (1_000_000 // len(piece)))
+    assert time.monotonic() - start < 10
+
+
 def test_written_archive_parses_record_by_record(records, scratch):
     path = os.path.join(scratch, "derived-archive")
     archive.write_archive(records, path)
@@ -60,6 +89,20 @@ def test_written_archive_parses_record_by_record(records, scratch):
     assert sorted(seen) == sorted(r["record_id"] for r in records.collect())
 
 
+def test_site_lines_match_counting_by_hand(spark):
+    rng = random.Random(9)
+    pages = [(i, f"http://h{min(int(rng.expovariate(0.5)), 9)}.example/{i}", "".join(f"<p>{rng.choice('abcdefghij')}{rng.randint(0, 9)}" for _ in range(rng.randint(0, 12))))
+             for i in range(300)]
+    hosts, holding = Counter(), Counter()
+    lines = {i: (url.split("/")[2], html_to_text(html).split("\n") if html else []) for i, url, html in pages}
+    for host, own in lines.values():
+        hosts[host] += 1
+        holding.update((host, line) for line in set(own))
+    want = {i: "\n".join(x for x in own if holding[host, x] < 2 or holding[host, x] <= 0.1 * hosts[host]) for i, (host, own) in lines.items()}
+    got = site_lines.drop_site_lines(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in got.collect()} == want
+
+
 @pytest.mark.parametrize("large_hosts", [1, 1_000])
 def test_site_lines(spark, monkeypatch, large_hosts):
     monkeypatch.setattr(site_lines, "LARGE_HOSTS", large_hosts)
@@ -70,6 +113,6 @@ def test_site_lines(spark, monkeypatch, large_hosts):
     text = {r["page_id"]: r["text"] for r in got}
     assert len(got) == len(pages)
     assert text[0] == "Own 0\nRare note" and text[30] == "Own 30"
-    assert text[100] == "Menu\nMenu" and text[200] == text[201] == "Menu" and text[202] == ""
+    assert text[100] == "" and text[200] == text[201] == "Menu" and text[202] == ""
     assert all(r["n_lines"] - r["n_dropped"] == len([x for x in r["text"].split("\n") if x]) for r in got)
     assert site_lines.drop_site_lines(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
