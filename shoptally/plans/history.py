@@ -118,13 +118,16 @@ def returnable_items(t: Tables) -> DataFrame:
                     (F.col("quantity") - F.coalesce("_ret", F.lit(0))).cast("long").alias("returnable_qty")))
 
 
-def search_receipts(t: Tables, q: str, limit: int = 20) -> DataFrame:
+def search_receipts(t: Tables, q: str, limit: int = 20, branch_id: int | None = None) -> DataFrame:
     """Newest receipts whose number contains ``q`` (trimmed), ignoring case;
-    % and _ in ``q`` act as wildcards. Under 2 characters gives no rows."""
+    % and _ in ``q`` act as wildcards. Under 2 characters gives no rows. With a
+    ``branch_id``, as for cashiers, only that branch's receipts count."""
     text = q.strip(" \t\n\r\x0b\x0c") if isinstance(q, str) else ""
     r = t.receipts
     if len(text) < 2:
         r = r.limit(0)
+    if branch_id is not None:
+        r = r.filter(F.col("branch_id") == F.lit(branch_id))
     hits = r.filter(F.col("receipt_number").ilike(f"%{text}%"))
     top = hits.orderBy(F.desc_nulls_last("sale_date"), F.desc("id")).limit(limit)
     return (top.join(branch_names(t), "branch_id", "left")

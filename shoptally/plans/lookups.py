@@ -13,6 +13,7 @@ from shoptally.functions.text import trim_space
 from shoptally.operators.dedupe import latest_per_key
 from shoptally.operators.topk import top_k_per_group
 from shoptally.plans.catalog import active_stock, live_variants
+from shoptally.session import staged
 from shoptally.sources.requests import request_log, typed_requests
 from shoptally.sources.tables import Tables
 
@@ -110,7 +111,10 @@ def matching_variants(searches: DataFrame, variants: DataFrame) -> DataFrame:
     return keyed.join(index, "gram").filter(found("t1") | found("t2") | found("t3")).select("q", "variant_id")
 
 
-def search_products(t: Tables, limit: int = SEARCH_LIMIT) -> DataFrame:
+HEAD_VARIANTS = 10_000  # of the catalog, by name, in which common texts find all their answers
+
+
+def search_products(t: Tables, limit: int = SEARCH_LIMIT, head: int = HEAD_VARIANTS) -> DataFrame:
     """Answer every product search request with its first matching live variants.
 
     Texts under two characters after trimming give no rows; matching uses the
@@ -120,19 +124,40 @@ def search_products(t: Tables, limit: int = SEARCH_LIMIT) -> DataFrame:
     first), ``rank`` 1..limit.
 
     Tills repeat their searches, so each different text and branch is answered
-    once and the answer is joined to its requests.
+    once and the answer is joined to its requests. A text that matches much of a
+    large catalog has its answer among the first ``head`` variants by name; only texts
+    without ``limit`` rows there are looked up in all of it, and those match few.
     """
     reqs = (typed_requests(request_log(t, ["search"]), "search")
             .join(acting_users(t), "user_id", "left")
             .select("seq", F.lower("b_q").alias("q"), lookup_branch(F.col("b_branch_id")).alias("at"))
             .filter(F.length(trim_space(F.col("q"))) >= 2))
     live = live_variants(t)
+    questions = reqs.select("q", "at").distinct()
+    if live.limit(head + 1).count() <= head:
+        answers = _answers(t, questions, live, limit)
+    else:
+        first = staged(_answers(t, questions, live.orderBy("product_name", "variant_id").limit(head), limit), "answers")
+        full = first.filter(F.col("rank") == limit).select(F.col("q").alias("_q"), F.col("at").alias("_at"))
+        same = (F.col("q") == F.col("_q")) & F.col("at").eqNullSafe(F.col("_at"))
+        answers = first.join(full, same, "left_semi").unionByName(_answers(t, questions.join(full, same, "left_anti"), live, limit))
+    answers = answers.withColumnsRenamed({"q": "_q", "at": "_at"})
+    return (reqs.join(answers, (F.col("q") == F.col("_q")) & F.col("at").eqNullSafe(F.col("_at")))
+            .select("seq", F.col("rank").cast("int"), "product_id", F.col("product_name").alias("name"),
+                    "variant_id", "sku", "barcode", "price",
+                    F.coalesce("stock_qty", F.lit(0)).cast("int").alias("stock_qty"),
+                    F.coalesce("total_stock", F.lit(0)).cast("long").alias("total_stock"),
+                    F.col("inventory_id").isNotNull().alias("is_active_here")))
+
+
+def _answers(t: Tables, questions: DataFrame, live: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` rows for each question (text ``q``, branch ``at`` or null) among the ``live`` variants."""
     stock = active_stock(t).select(F.col("id").alias("inventory_id"), "variant_id", "branch_id", "stock_qty")
     # Rows rank by product name and variant first, so only a question's first `limit`
     # variants that yield a row can reach its first `limit` rows: cut there before
     # pairing variants with their stock rows.
     stocked = stock.select("variant_id", F.col("branch_id").alias("at"), F.lit(True).alias("_here")).distinct()
-    cand = (matching_variants(reqs, live).join(reqs.select("q", "at").distinct(), "q")
+    cand = (matching_variants(questions, live).join(questions, "q")
             .join(stocked, ["variant_id", "at"], "left").filter(F.col("at").isNull() | F.col("_here"))
             .join(live.select("variant_id", "product_name"), "variant_id"))
     by_name = [F.asc("product_name"), F.asc("variant_id")]
@@ -141,11 +166,4 @@ def search_products(t: Tables, limit: int = SEARCH_LIMIT) -> DataFrame:
     rows = (first.join(stock, (F.col("_v") == F.col("variant_id")) & (F.col("at").isNull() | (F.col("at") == F.col("branch_id"))), "left")
             .select("q", "at", F.col("_v").alias("variant_id"), "inventory_id", "stock_qty")
             .join(live, "variant_id").join(totals, "variant_id", "left"))
-    ranked = top_k_per_group(rows, ["q", "at"], [*by_name, F.asc_nulls_first("inventory_id")], limit)
-    answers = ranked.withColumnsRenamed({"q": "_q", "at": "_at"})
-    return (reqs.join(answers, (F.col("q") == F.col("_q")) & F.col("at").eqNullSafe(F.col("_at")))
-            .select("seq", F.col("rank").cast("int"), "product_id", F.col("product_name").alias("name"),
-                    "variant_id", "sku", "barcode", "price",
-                    F.coalesce("stock_qty", F.lit(0)).cast("int").alias("stock_qty"),
-                    F.coalesce("total_stock", F.lit(0)).cast("long").alias("total_stock"),
-                    F.col("inventory_id").isNotNull().alias("is_active_here")))
+    return top_k_per_group(rows, ["q", "at"], [*by_name, F.asc_nulls_first("inventory_id")], limit)

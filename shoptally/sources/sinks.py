@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-FACT_TABLES = {"receipts", "receipt_lines", "refunds", "refund_lines", "stock_movements", "stock_transfers"}
+FACT_TABLES = {"receipts", "receipt_lines", "refunds", "refund_lines", "stock_movements", "stock_transfers",
+               "movements", "transfers"}
 
 
 def write_tables(frames: dict[str, DataFrame], path: str, partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:

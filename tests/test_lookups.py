@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from shoptally.plans.lookups import matching_variants
+from shoptally.plans.lookups import matching_variants, search_products
+from shoptally.sources.tables import load_tables
+from tests.conftest import data_dir
 
 
 def like_contains(text: str | None, q: str) -> bool:
@@ -29,3 +31,10 @@ def test_index_join_equals_brute_force(spark):
     want = {(seq, vid) for seq, q in SEARCHES for vid, name, sku, bc in VARIANTS
             if like_contains(name, q) or like_contains(sku, q) or like_contains(bc, q)}
     assert got == want
+
+
+def test_common_texts_are_answered_from_the_first_names(spark):
+    """With a small head of the catalog, some texts find 50 rows there and others need all of it."""
+    t = load_tables(spark, data_dir())
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(search_products(t, head=150)) == rows(search_products(t))
