@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.llm.bloom import BloomFilter, build_filter
+from shoptally.llm.large_groups import join_groups
 from shoptally.llm.staging import staged
 
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", ""), 256))
 
@@ -43,7 +45,9 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     alone = marked.filter(~F.col("_possible")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "_digest")
     possible = marked.filter("_possible")
-    shared = possible.join(_groups(possible), "_digest").select("doc_id", "keep_id", "group_size", "_digest")
+    groups = staged(_groups(possible).withColumn("_rows", F.col("group_size")), "copies")
+    shared = (join_groups(possible, groups, "_digest", "_rows", prints.count())
+              .select("doc_id", "keep_id", "group_size", "_digest"))
     return alone.unionByName(shared).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("_digest")).alias("text_sha256"))

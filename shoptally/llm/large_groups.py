@@ -1,0 +1,22 @@
+"""Joins of rows with a figure of their group, where a few groups may hold most rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SHARE = 1_000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """Each row with the columns of its group but ``size``, the number of rows in the group.
+
+    Of ``total`` rows, at most a thousand groups can hold more than a thousandth each.
+    These are broadcast and their rows stay where they are; the other rows are shuffled.
+    Keys must not be null.
+    """
+    large = F.col(size) * SHARE > total
+    few, many = groups.filter(large).drop(size), groups.filter(~large).drop(size)
+    spread = rows.join(F.broadcast(few), key)
+    others = rows.join(F.broadcast(few.select(key)), key, "left_anti").join(many, key)
+    return spread.unionByName(others)

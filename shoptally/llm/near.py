@@ -15,7 +15,7 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.llm.batches import small_parts
@@ -30,7 +30,7 @@ BANDS, ROWS = 24, 4  # a pair at the threshold shares no band once in 300,000 ti
 BASE = 1.001  # of the register scale
 RATE = 20.0
 TOP = 0xFFFF
-BLOCK_DOCS, BLOCK_SHINGLES = 2_000, 1_000_000  # of a family, in one task
+BLOCK_DOCS, BLOCK_SHINGLES = 2_000, 1_000_000  # of a block; at most two blocks meet in one task
 DEVIATIONS = 5  # of the estimate, below the threshold, up to which pairs are counted
 
 
@@ -84,29 +84,68 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_key binary, registers binary")
 
 
+def _bands(sets: DataFrame) -> DataFrame:
+    """Each row of ``sets`` once per band of its registers."""
+    values = F.array(*[F.substring("registers", 1 + 2 * ROWS * i, 2 * ROWS) for i in range(BANDS)])
+    return sets.select("*", F.posexplode(values).alias("band", "value")).drop("registers")
+
+
 def families(sets: DataFrame) -> DataFrame:
     """Node and family of the sets that share a band of registers with another."""
-    bands = sets.select("node", F.posexplode(F.array(*[F.substring("registers", 1 + 2 * ROWS * i, 2 * ROWS)
-                                                       for i in range(BANDS)])).alias("band", "value"))
+    bands = _bands(sets.select("node", "registers"))
     shared = (bands.groupBy("band", "value").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n"))
               .filter("n > 1").drop("n"))
     links = bands.join(shared, ["band", "value"]).filter("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    return connected_components(links.distinct())
+    return connected_components(links.distinct()).withColumnRenamed("component", "family")
+
+
+def _blocks() -> Column:
+    """How many blocks a group of sets needs, so that two of them fit one task."""
+    sets = F.count(F.lit(1))
+    return F.least(sets, F.ceil(F.greatest(sets / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES))).cast("int").alias("blocks")
+
+
+def meetings(members: DataFrame) -> DataFrame:
+    """Where sets are compared: a node and the task (family, band, value, low, high) that it goes to.
+
+    A family that fits one block meets there as a whole. In a larger one, only sets
+    that share a band meet, so a set goes to no more tasks than it has bands. Sets of
+    bands that are too large themselves meet by every two blocks.
+    """
+    task = ["node", "family", "band", "value", "low", "high"]
+    none, zero = F.lit(-1).alias("band"), F.lit(0)
+    sized = members.join(members.groupBy("family").agg(_blocks()), "family")
+    whole = sized.filter("blocks = 1").select("node", "family", none, F.lit(b"").alias("value"), zero.alias("low"), zero.alias("high"))
+    bands = _bands(sized.filter("blocks > 1").drop("blocks"))
+    shared = bands.groupBy("family", "band", "value").agg(F.count(F.lit(1)).alias("n"), _blocks()).filter("n > 1").drop("n")
+    met = staged(bands.join(shared, ["family", "band", "value"]), "bands")
+    narrow = met.filter("blocks = 1").select("node", "family", "band", "value", zero.alias("low"), zero.alias("high"))
+    wide = met.filter("blocks > 1").select("node", "family", "n_shingles").distinct()
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    paired = (wide.join(wide.groupBy("family").agg(_blocks()), "family").withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("node", "family", none, F.lit(b"").alias("value"), F.least("own", "other").alias("low"),
+                      F.greatest("own", "other").alias("high")))
+    return whole.unionByName(narrow).unionByName(paired).select(*task).distinct()
 
 
 def _link_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Join the documents of one block by links at the threshold; each gets the smallest node it reaches."""
-    rows = rows.sort_values(["n_shingles", "node"], ignore_index=True)
+    """Join the documents of one task by links at the threshold; each gets the smallest node it reaches."""
     shingles, bounds = shingle_hashes(rows["text"].tolist(), WIDTH, WordHashes())
-    sets = [np.unique(shingles[a:b]) for a, b in zip(bounds, bounds[1:])]
+    found = [(node, np.unique(shingles[a:b])) for node, a, b in zip(rows["node"], bounds, bounds[1:]) if b > a]
+    found.sort(key=lambda one: (len(one[1]), one[0]))
+    nodes, sets = np.array([n for n, _ in found], np.int64), [s for _, s in found]
+    if not sets:
+        return pd.DataFrame({"a": nodes, "b": nodes})
     sizes = np.array([len(s) for s in sets])
-    distinct, ids = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
-    sketch = np.frombuffer(b"".join(rows["registers"]), "<u2").reshape(len(rows), -1)
+    together = np.concatenate(sets)
+    sketch = registers(together, starts)
+    distinct, ids = np.unique(together, return_inverse=True)
     share = THRESHOLD_PERCENT / 100
     least = share - DEVIATIONS * math.sqrt(share * (1 - share) / sketch.shape[1])
-    group, mine = np.arange(len(rows)), np.zeros(len(distinct), bool)
-    for i in range(len(rows)):
+    group, mine = np.arange(len(sets)), np.zeros(len(distinct), bool)
+    for i in range(len(sets)):
         # A set much larger than this one cannot overlap enough.
         stop = np.searchsorted(sizes, sizes[i] * 100 // THRESHOLD_PERCENT, side="right")
         others = i + 1 + np.flatnonzero(group[i + 1 : stop] != group[i])
@@ -121,15 +160,14 @@ def _link_block(rows: pd.DataFrame) -> pd.DataFrame:
         linked = others[100 * common >= THRESHOLD_PERCENT * (sizes[i] + sizes[others] - common)]
         if len(linked):
             group[np.isin(group, group[linked])] = group[i]
-    nodes = rows["node"].to_numpy()
     return pd.DataFrame({"a": nodes, "b": pd.Series(nodes).groupby(group).transform("min").to_numpy()})
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Node and text of the documents named by ``nodes``; a Bloom filter keeps most others from being shuffled."""
+    """Each different text of the documents that ``nodes`` names; a Bloom filter keeps most others from being shuffled."""
     named = build_filter(nodes, "node")
-    return (docs.select(F.col("doc_id").alias("node"), "text").filter("node is not null")
-            .filter(named.might_contain(F.col("node"))).dropDuplicates(["node"]).join(nodes, "node"))
+    return (docs.select(F.col("doc_id").alias("node"), "text", F.xxhash64("text").alias("hash")).filter("node is not null")
+            .filter(named.might_contain(F.col("node"))).dropDuplicates(["node", "hash"]).drop("hash"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -139,22 +177,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component is all that links reach, named after its smallest doc_id, and that
     document is kept. A text without words is linked with nothing. Rows without
     doc_id are linked with equal sets only; among themselves they have a null
-    component_id and are kept. Rows that repeat a doc_id count as one document.
+    component_id and are kept. Rows that repeat a doc_id with another text are judged
+    each by its own text, which shares the links of the others if no smaller doc_id has it.
     """
     rows = staged(sketches(docs), "sketches")
     # Equal sets are one node, named after their smallest doc_id.
     sets = staged(rows.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key", "n_shingles", "registers")
                   .agg(F.min("doc_id").alias("node")), "sets")
-    members = staged(families(sets).withColumnRenamed("component", "family").join(sets, "node"), "members")
-    blocks = members.groupBy("family").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    # Each two blocks of a family meet in one task.
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (_texts_of(docs, members).join(blocks, "family").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "node", "n_shingles", "registers", "text"))
-    reached = connected_components(dealt.groupBy("family", "low", "high").applyInPandas(_link_block, "a long, b long"))
+    members = staged(families(sets).join(sets.drop("set_key"), "node"), "members")
+    dealt = _texts_of(docs, members).join(staged(meetings(members), "meetings"), "node")
+    reached = connected_components(dealt.groupBy("family", "band", "value", "low", "high").applyInPandas(
+        _link_block, "a long, b long"))
     classes = sets.join(reached, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return rows.join(classes, "set_key", "left").select(
