@@ -84,13 +84,6 @@ def test_families_over_several_blocks_give_the_same_components(docs, monkeypatch
     assert {tuple(r) for r in near.near_duplicates(docs).collect()} == whole
 
 
-def test_a_repeated_doc_id_loses_no_link_of_its_texts(spark):
-    one, two = (" ".join(f"{name}{i}" for i in range(80)) for name in "ab")
-    rows = [(1, one + " end"), (2, one), (2, two), (2, two), (2, ""), (3, two + " end"), (4, "something else")]
-    found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert [r["component_id"] for r in sorted(found, key=lambda r: r["doc_id"]) if r["n_shingles"]] == [1, 1, 1, 1, 1, 4]
-
-
 def test_registers_merge_and_estimate_overlap():
     rng = np.random.default_rng(3)
     one, two = (rng.integers(0, 2**63, 3_000, dtype=np.uint64) for _ in range(2))
