@@ -90,3 +90,15 @@ def test_a_stream_keeps_requests_of_a_slow_clock(spark):
         got = stock_ledger.run_stock_ledger(spark, events, stock.opening_stock(t, with_threshold=True),
                                             f"{work}/out", f"{work}/checkpoint")
     assert [(r["stock_qty"], r["last_seq"], r["late_events"]) for r in got.collect()] == [(7, 3, 0)]
+
+
+def test_a_stream_keeps_state_only_for_stock_that_requests_name(spark):
+    work = tempfile.mkdtemp(prefix="named-stock-")
+    t = tables(spark, staff=[OWNER], inventory=[{"id": i, "variant_id": 11, "branch_id": i, "stock_qty": 5} for i in (1, 2, 3)],
+               pos_requests=requests(("receive", {"variant_id": 11, "branch_id": 1, "quantity": 2})))
+    t.pos_requests.coalesce(1).write.parquet(f"{work}/in")
+    events = stock.stock_events(t, request_stream(spark, f"{work}/in", stock.STOCK_KINDS))
+    got = stock_ledger.run_stock_ledger(spark, events, stock.opening_stock(t, with_threshold=True), f"{work}/out", f"{work}/checkpoint")
+    assert [(r["branch_id"], r["stock_qty"]) for r in got.collect()] == [(1, 7)]
+    with stock_ledger.with_state_store(spark):
+        assert spark.read.format("statestore").option("stateVarName", "pairs").load(f"{work}/checkpoint").count() == 1
