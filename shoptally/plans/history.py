@@ -98,10 +98,10 @@ def receipt_documents(t: Tables) -> DataFrame:
 
 
 def export_json(df: DataFrame, path: str) -> str:
-    """Write a DataFrame, nested columns included, as JSON lines to a new folder."""
+    """Write a DataFrame, nested columns included, as gzipped JSON lines to a new folder."""
     (df.write.mode("errorifexists")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-     .option("ignoreNullFields", "false")
+     .option("ignoreNullFields", "false").option("compression", "gzip")
      .json(path))
     return path
 

@@ -42,3 +42,12 @@ def test_withdrawn_stock_is_listed_on_request(spark):
                inventory=[{"id": i, "variant_id": 1, "branch_id": i, "stock_qty": i, "is_active": i == 1} for i in (1, 2)])
     listed = lambda **more: [e["branch_id"] for e in catalog.variants_with_stock(t, **more).first()["stock"]]
     assert listed() == [1] and listed(with_withdrawn=True) == [1, 2]
+
+
+def test_exported_documents_are_compressed_and_read_back_whole(spark, tmp_path):
+    t = tables(spark, receipts=[{"id": 1, "total_amount": money("3.50"), "note": "a\nb"}, {"id": 2}],
+               receipt_lines=[{"id": 5, "sale_id": 1, "quantity": 2}])
+    docs = history.receipt_documents(t)
+    path = history.export_json(docs, str(tmp_path / "documents"))
+    assert list((tmp_path / "documents").glob("*.json.gz")) and not list((tmp_path / "documents").glob("*.json"))
+    assert sorted(spark.read.schema(docs.schema).json(path).collect()) == sorted(docs.collect())
